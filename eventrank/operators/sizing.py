@@ -1,0 +1,39 @@
+"""Join strategy with an explicit size check.
+
+A side is broadcast only when its row count is known and below a limit. In
+every other case the join is left to adaptive query execution, which
+measures the materialised shuffle output at run time, broadcasts it only if
+it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise
+keeps a sort-merge join whose skewed partitions it splits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default largest row count broadcast to every executor. A rank or
+# statistics row is well under 100 bytes, so this keeps a broadcast to a few
+# hundred megabytes at most.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    *,
+    known_rows: int | None = None,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when proven small.
+
+    ``known_rows`` is an exact row count (or upper bound) of ``small`` that
+    the caller has established; the side is broadcast when it does not
+    exceed ``max_rows`` (default :data:`DEFAULT_BROADCAST_ROWS`).
+    """
+    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    if known_rows is not None and known_rows <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
