@@ -47,7 +47,8 @@ def double_text(x: Column) -> Column:
         F.when(tail == "", F.lit("")).otherwise(F.concat(F.lit("."), tail)),
         F.lit("e"),
         F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
+        F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exponent).cast("string"),
     )
     magnitude = (
         F.when((exponent >= 0) & (exponent < p), fixed_non_negative)
