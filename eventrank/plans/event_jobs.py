@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrank.functions.columns import is_present
-from eventrank.operators import graph, grouped, quality, ranking, stats
+from eventrank.functions.columns import is_present, url_host
+from eventrank.operators import approx, graph, grouped, quality, ranking, stats
 from eventrank.plans import reports, sinks
 from eventrank.session import checkpoint, fresh_dir
 from eventrank.sources.tables import read_table
@@ -348,3 +348,33 @@ def sink_append_tsv(spark: SparkSession, folder: str, output: str | None = None,
 def render_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The full report rendered in the sentence, tab, semicolon and tuple layouts."""
     return sinks.render_result_lines(actor_full_report(spark, folder))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+
+def approx_distinct_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct partner countries per first-actor country."""
+    return approx.approx_distinct_per_key(
+        _events(spark, folder), "actor1_country", "actor2_country", "partners"
+    )
+
+
+def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct news hosts reporting on each first-actor country."""
+    return approx.approx_distinct_per_key(
+        _events(spark, folder), "actor1_country", url_host("source_url"), "hosts"
+    )
+
+
+def approx_mention_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and sketched median and 90th percentile of mentions per country."""
+    return approx.approx_quantiles_per_key(_events(spark, folder), "actor1_country", "num_mentions")
+
+
+def approx_heavy_pairs(
+    spark: SparkSession, folder: str, phi: float = 0.001, epsilon: float = 0.0002
+) -> DataFrame:
+    """Country pairs holding at least a share ``phi`` of all edges, error below ``epsilon``."""
+    edges = graph.interaction_edges(_events(spark, folder))
+    return approx.heavy_pairs(edges, phi, epsilon)
