@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import field, split_whitespace
-from eventrank.sources.malformed import Parsed, check_mode, keep_valid
+from eventrank.sources.malformed import Parsed, check_mode, keep_valid, with_computed
 
 
 def read_edge_list(link_lines: DataFrame, *, on_malformed: str = "quarantine") -> Parsed:
@@ -19,13 +19,11 @@ def read_edge_list(link_lines: DataFrame, *, on_malformed: str = "quarantine") -
     malformed. Repeated edges and self-loops are kept.
     """
     check_mode(on_malformed)
-    pieces = split_whitespace("line")
-    with_reason = link_lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        pieces.alias("_pieces"),
-        F.when(F.size(pieces) < 2, F.lit("too_few_pieces")).alias("reason"),
+    split = with_computed(
+        link_lines.select("file_name", "line_no", "line"), "_pieces", split_whitespace("line")
+    )
+    with_reason = split.withColumn(
+        "reason", F.when(F.size("_pieces") < 2, F.lit("too_few_pieces"))
     )
     rows = keep_valid(with_reason, F.col("reason"), on_malformed, "edge line").select(
         "file_name",

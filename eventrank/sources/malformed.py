@@ -43,3 +43,15 @@ def keep_valid(df: DataFrame, reason: Column, mode: str, what: str) -> DataFrame
         message = F.concat(F.lit(f"malformed {what}: "), reason)
         return df.where(F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
     return df.where(reason.isNull())
+
+
+def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed once per row.
+
+    Filters on columns derived from an alias are normally rewritten to use
+    the aliased expression itself, so an expensive value such as a split
+    line would be recomputed for every check that reads it. A one-element
+    generator keeps the value as a real column that later filters read
+    instead of recomputing it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
