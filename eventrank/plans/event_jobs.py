@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import is_present, url_host
-from eventrank.operators import approx, graph, grouped, quality, ranking, stats
+from eventrank.operators import approx, graph, grouped, learning, quality, ranking, stats
 from eventrank.plans import reports, sinks
 from eventrank.session import checkpoint, fresh_dir
 from eventrank.sources.tables import read_table
@@ -378,3 +378,26 @@ def approx_heavy_pairs(
     """Country pairs holding at least a share ``phi`` of all edges, error below ``epsilon``."""
     edges = graph.interaction_edges(_events(spark, folder))
     return approx.heavy_pairs(edges, phi, epsilon)
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def high_attention_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Score events exported from 16 November 2016 for drawing ten or more mentions."""
+    return learning.high_attention_scores(_events(spark, folder))
+
+
+def mention_volume_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict ln(1 + mentions) of events exported from 16 November 2016."""
+    return learning.mention_volume_predictions(_events(spark, folder))
+
+
+def actor_role_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Countries grouped into k clusters of similar interaction profiles."""
+    return learning.role_clusters(_events(spark, folder), k)
+
+
+def daily_event_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
+    """Each country's forecast daily event counts for the week after the data ends."""
+    return learning.daily_count_forecast(_events(spark, folder), horizon_days)
