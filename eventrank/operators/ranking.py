@@ -92,17 +92,18 @@ def prepare_graph(
     transitions = checkpoint(table.repartition(parts, "src"), keep_partitioning=True)
 
     # Sources with more targets than one task should hold. The table is
-    # already partitioned on src, so this count needs no shuffle.
-    hot = (
-        transitions.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("targets"))
-        .where(F.col("targets") > rows_per_salt)
-        .select("src", F.ceil(F.col("targets") / F.lit(rows_per_salt)).cast("int").alias("salts"))
+    # already partitioned on src, so the per-source counts need no shuffle;
+    # the hot list is only built when the largest count exceeds the limit.
+    per_source = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("targets"))
+    widest = per_source.agg(F.max("targets").alias("m")).first().m
+    if widest is None or widest <= rows_per_salt:
+        return RankGraph(transitions, parts, None)
+    hot = checkpoint(
+        per_source.where(F.col("targets") > rows_per_salt).select(
+            "src", F.ceil(F.col("targets") / F.lit(rows_per_salt)).cast("int").alias("salts")
+        )
     )
-    hot = checkpoint(hot)
     hot_rows = hot.count()
-    if hot_rows == 0:
-        return RankGraph(transitions, parts, None)
 
     # The hot list has an exact row count, so it is broadcast only under the limit.
     hot_side = F.broadcast(hot) if hot_rows <= limit else hot
