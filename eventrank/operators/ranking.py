@@ -237,16 +237,26 @@ def vanished_vertices(trace: DataFrame, iterations: int) -> DataFrame:
     )
 
 
-def _round_change(previous: DataFrame, current: DataFrame) -> tuple[bool, float]:
-    """Whether two states rank the same vertices, and their largest change."""
-    a = previous.select("vertex", F.col("rank").alias("a"))
-    b = current.select("vertex", F.col("rank").alias("b"))
-    row = a.join(b, "vertex", "full_outer").agg(
-        F.sum(F.when(F.col("a").isNull() | F.col("b").isNull(), 1).otherwise(0)).alias("diff"),
-        F.max(F.abs(F.col("a") - F.col("b"))).alias("delta"),
-    ).first()
-    same = (row.diff or 0) == 0
-    return same, float(row.delta) if row.delta is not None else 0.0
+def _round_changes(states: dict[int, DataFrame], rounds: list[int]) -> dict[int, tuple[bool, float]]:
+    """For each round k, whether it ranks the same vertices as round k-1 and
+    the largest rank change, computed for all given rounds in one job."""
+    parts = []
+    for k in rounds:
+        a = states[k - 1].select("vertex", F.col("rank").alias("a"))
+        b = states[k].select("vertex", F.col("rank").alias("b"))
+        parts.append(
+            a.join(b, "vertex", "full_outer").agg(
+                F.lit(k).alias("k"),
+                F.count(F.when(F.col("a").isNull() | F.col("b").isNull(), 1)).alias("diff"),
+                F.max(F.abs(F.col("a") - F.col("b"))).alias("delta"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {
+        r.k: (r.diff == 0, float(r.delta) if r.delta is not None else 0.0) for r in out.collect()
+    }
 
 
 def pagerank_to_tolerance(
@@ -255,24 +265,36 @@ def pagerank_to_tolerance(
     tolerance: float = 1e-9,
     max_rounds: int = 100,
     damping: float = DAMPING,
+    check_every: int = 5,
     **plan_options,
 ) -> DataFrame:
     """Iterate until the ranked set is unchanged and no rank moves more than
     ``tolerance``, or until ``max_rounds``.
 
-    Columns: ``vertex, rank, rounds`` where ``rounds`` is the round reached.
+    Columns: ``vertex, rank, rounds`` where ``rounds`` is the first round
+    meeting the rule (or the cap). Every round is checkpointed; the
+    comparisons of ``check_every`` consecutive rounds run together in one
+    small job, and the result is the checkpointed state of the first round
+    that met the rule, so checking in blocks never changes the answer.
     """
     graph = prepare_graph(weights, **plan_options)
-    previous = None
-    reached, state = 0, None
+    states: dict[int, DataFrame] = {}
+    pending: list[int] = []
+    reached = None
     for k, state in iterate_ranks(graph, max_rounds, damping):
-        reached = k
-        if previous is not None:
-            same, delta = _round_change(previous, state)
-            if same and delta <= tolerance:
+        states[k] = state
+        if k >= 1:
+            pending.append(k)
+        if pending and (len(pending) >= max(check_every, 1) or k == max_rounds):
+            changes = _round_changes(states, pending)
+            met = [r for r in pending if changes[r][0] and changes[r][1] <= tolerance]
+            pending = []
+            if met:
+                reached = min(met)
                 break
-        previous = state
-    return state.select("vertex", "rank", F.lit(reached).cast("int").alias("rounds"))
+    if reached is None:
+        reached = max(states)
+    return states[reached].select("vertex", "rank", F.lit(reached).cast("int").alias("rounds"))
 
 
 def _last_saved_round(spark, progress_dir: str) -> int | None:
