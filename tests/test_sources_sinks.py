@@ -204,3 +204,24 @@ def test_header_lines_are_dropped_anywhere(spark):
                                ("events-20161101-s000.csv", 3, HEADER + "x")])
     kept = lines.drop_header_lines(table).collect()
     assert [r.line_no for r in kept] == [2]
+
+
+def test_text_files_read_by_glob(spark, scratch):
+    # Two made-up comma shards and one tab file in storage; the glob picks the shards.
+    import os
+
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    with open(f"{folder}/events-20161101-s000.csv", "w") as f:
+        f.write(HEADER + "\n" + record("USA", "CHN", "3", ",") + "\n")
+    with open(f"{folder}/events-20161102-s000.csv", "w") as f:
+        f.write(record("CHN", "USA", "5", ",") + "\n" + HEADER + "\n")
+    with open(f"{folder}/20161101.export.s000.CSV", "w") as f:
+        f.write(record("RUS", "USA", "1", "\t") + "\n")
+    table = lines.read_line_files(spark, f"{folder}/events-*.csv")
+    assert table.count() == 4
+    rows = events.read_events_csv(table, require_mentions=True).rows.collect()
+    assert sorted((r.file_name, r.actor1, r.mentions) for r in rows) == [
+        ("events-20161101-s000.csv", "USA", 3.0),
+        ("events-20161102-s000.csv", "CHN", 5.0),
+    ]
