@@ -27,14 +27,12 @@ from eventrank.sources import events as event_lines
 from eventrank.sources.daily import export_date_of_any
 from eventrank.sources.schemas import EVENT_RECORDS, EXPORT_LINES
 
-# Files read per micro-batch unless told otherwise.
-DEFAULT_FILES_PER_BATCH = 4
-
 
 def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None) -> DataFrame:
-    """A parquet folder as a stream with a declared schema."""
+    """A parquet folder as a stream with a declared schema; no limit of files per batch unless given."""
     reader = spark.readStream.schema(schema)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
@@ -219,16 +217,17 @@ def running_daily_actor_counts(
     max_days_late: int = 7,
     files_per_batch: int | None = None,
     continuous: bool = False,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Events per country and event day, accepting events up to ``max_days_late`` late.
 
     A row counts when its event day is at most ``max_days_late`` days before
     the date it was exported; older rows go to ``late_output`` instead. The
     counts are kept in update mode: each batch appends the keys it changed,
     with their new totals, under its batch id, and the latest total of each
-    key is the result (see :func:`read_daily_counts`). A watermark on the
-    event day, a few days wider than the lateness rule, lets Spark drop the
-    state of days that can no longer change.
+    key is the result (see :func:`read_daily_counts`). Lateness depends on a
+    row's own dates only, never on the order in which files arrive, so there is
+    no watermark; the state is one number per country and day. Returns the
+    queries that write late rows and counts.
     """
     rows = read_stream(spark, source, EVENT_RECORDS, files_per_batch).where(
         is_present("actor1_country")
@@ -238,14 +237,13 @@ def running_daily_actor_counts(
     tagged = rows.select(
         F.col("actor1_country").alias("actor"),
         "event_day",
-        F.col("event_day").cast("timestamp").alias("event_ts"),
         on_time.alias("on_time"),
         "global_event_id",
         "added_at",
     )
 
     def late_rows(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(~F.col("on_time")).drop("on_time", "event_ts")
+        late = batch.where(~F.col("on_time")).drop("on_time")
         late.write.mode("overwrite").parquet(f"{late_output}/batch={batch_id}")
 
     late_query = (
@@ -254,10 +252,8 @@ def running_daily_actor_counts(
     )
     counts = (
         tagged.where(F.col("on_time"))
-        .withWatermark("event_ts", f"{max_days_late + 3} days")
-        .groupBy("actor", "event_ts")
+        .groupBy("actor", "event_day")
         .agg(F.count(F.lit(1)).alias("event_count"))
-        .select("actor", F.to_date("event_ts").alias("event_day"), "event_count")
     )
 
     def changed(batch: DataFrame, batch_id: int) -> None:
@@ -270,9 +266,7 @@ def running_daily_actor_counts(
         .foreachBatch(changed)
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
     )
-    first = _run(late_query, continuous)
-    second = _run(count_query, continuous)
-    return second if not continuous else first
+    return _run(late_query, continuous), _run(count_query, continuous)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
