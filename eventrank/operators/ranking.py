@@ -342,6 +342,7 @@ def resumable_pagerank(
         last = 0
         state = save(0, initial_ranks(graph))
     else:
+        last = min(last, max(0, iterations))
         state = spark.read.schema(STATE_SCHEMA).parquet(f"{rounds_dir}/round={last}")
     if stop_after is not None and last >= stop_after:
         return None
