@@ -279,7 +279,9 @@ def merge_daily_actor_stats(events: DataFrame, days: list[dt.date], table: str)
     """Merge the given export days' per-country statistics into a day-partitioned table.
 
     Only the partitions of those days are rewritten (dynamic partition
-    overwrite), so rerunning a day replaces its rows and other days stay.
+    overwrite), so rerunning a day replaces its rows and other days stay. Each
+    day also gets a marker row without an actor, so a day that has become empty
+    is replaced too; :func:`read_daily_actor_stats` leaves the markers out.
     """
     day = stats.export_day()
     counts = stats.daily_actor_counts(events.where(day.isin(days)), day)
@@ -289,8 +291,12 @@ def merge_daily_actor_stats(events: DataFrame, days: list[dt.date], table: str)
         "event_count",
         F.col("mention_sum").alias("sum_mentions"),
     )
+    markers = events.sparkSession.createDataFrame([(d,) for d in days], "export_day date").select(
+        "export_day", *(F.lit(None).cast(out.schema[c].dataType).alias(c) for c in out.columns[1:])
+    )
     (
-        out.repartition("export_day")
+        out.union(markers)
+        .repartition("export_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_day")
@@ -298,6 +304,12 @@ def merge_daily_actor_stats(events: DataFrame, days: list[dt.date], table: str)
     )
 
 
+def read_daily_actor_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a merged per-day table."""
+    rows = spark.read.parquet(table).where("actor is not null")
+    return rows.select("export_day", "actor", "event_count", "sum_mentions")
+
+
 def upsert_daily_actor_stats(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Build the per-day, per-country table by merging day sets in mixed order.
 
@@ -315,8 +327,7 @@ def upsert_daily_actor_stats(spark: SparkSession, folder: str, table: str | None
     for run in runs:
         if run:
             merge_daily_actor_stats(events, run, path)
-    table_df = spark.read.parquet(path)
-    return table_df.select("export_day", "actor", "event_count", "sum_mentions")
+    return read_daily_actor_stats(spark, path)
 
 
 def sink_single_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
