@@ -31,7 +31,7 @@ HASH_FEATURES = 1 << 16
 
 CATEGORICAL = [
     "event_code", "event_root_code", "quad_class", "is_root_event", "root_quad", "goldstein_step",
-    "actor1_country", "host",
+    "actor1_country", "actor2_country", "host",
 ]
 NUMERIC = ["goldstein", "avg_tone", "abs_tone", "abs_goldstein"]
 
@@ -136,27 +136,31 @@ def role_clusters(events: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     )
 
 
-def daily_count_forecast(events: DataFrame, horizon_days: int = 7, history_weeks: int = 4) -> DataFrame:
+def daily_count_forecast(events: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Forecast each country's daily event counts for the days after the data ends.
 
     Seasonal weekday mean: the forecast for a future day is the country's
-    mean count on the same weekday over the last ``history_weeks`` weeks of
-    export days (days without events count as zero). Columns: ``actor, day,
-    forecast_events``.
+    mean count on the same weekday over all export days of the data (days
+    without events count as zero). Every country of the data gets a forecast;
+    a weekday that the data does not reach counts as zero. Columns: ``actor,
+    day, forecast_events``.
     """
     rows = events.where(is_present("actor1_country")).select(
         F.col("actor1_country").alias("actor"), F.to_date("added_at").alias("day")
     )
-    last_day = rows.agg(F.max("day").alias("last")).first().last
+    first_day, last_day = rows.agg(F.min("day"), F.max("day")).first()
     if last_day is None:
         return events.sparkSession.createDataFrame([], "actor string, day date, forecast_events double")
-    first_day = last_day - dt.timedelta(days=7 * history_weeks - 1)
-    recent = rows.where(F.col("day") >= F.lit(first_day))
-    per_weekday = recent.groupBy("actor", F.dayofweek("day").alias("weekday")).agg(
-        (F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("forecast_events")
-    )
+    # Days of each weekday in the data's span, Sunday first.
+    span = (last_day - first_day).days + 1
+    starts = (first_day.isoweekday() % 7 + i for i in range(7))
+    seen = {start % 7: len(range(i, span, 7)) for i, start in enumerate(starts)}
+    weekday = F.dayofweek("day")
+    days_seen = F.element_at(F.array(*(F.lit(float(max(1, seen[k]))) for k in range(7))), F.col("weekday"))
+    per_weekday = rows.groupBy("actor", weekday.alias("weekday")).agg(F.count(F.lit(1)).alias("n"))
+    per_weekday = per_weekday.select("actor", "weekday", (F.col("n") / days_seen).alias("forecast_events"))
     future = [F.lit(last_day + dt.timedelta(days=i)) for i in range(1, horizon_days + 1)]
-    grid = recent.select("actor").distinct().select("actor", F.explode(F.array(*future)).alias("day"))
+    grid = rows.select("actor").distinct().select("actor", F.explode(F.array(*future)).alias("day"))
     grid = grid.withColumn("weekday", F.dayofweek("day"))
     return grid.join(per_weekday, ["actor", "weekday"], "left").select(
         "actor", "day", F.coalesce("forecast_events", F.lit(0.0)).alias("forecast_events")
