@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 # A decimal number as export files write mentions: optional sign, digits with
 # an optional fraction (or a bare fraction) and an optional exponent.
 # "3", "2.5", "1e2" and "-.5" match; "", "abc", "n/a", "1_0" and "1d" do not.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Digits only, as record ids and whole-number counts are written.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # A calendar day written as yyyyMMdd.
-YYYYMMDD_PATTERN = r"^[0-9]{8}$"
+YYYYMMDD_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -55,4 +55,4 @@ def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFram
 
 def strip_final_carriage_return(line):
     """Remove one trailing carriage return left by CRLF line endings."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
