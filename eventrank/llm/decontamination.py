@@ -1,6 +1,6 @@
 """Benchmark decontamination with an FM-index over each shard of training texts.
 
-A batch of documents is one shard. Its words become symbols of the test
+A few megabytes of documents are one shard. Its words become symbols of the test
 phrases' vocabulary; words that no phrase has are borders, and stretches too
 short for any phrase are left out, so the index is small. Phrases are found by
 backward search through the ranks of a wavelet matrix, and their places by
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.llm.rows import packed
-from eventrank.llm.words import ALPHANUMERIC, sequence_hashes, split_words
+from eventrank.llm.words import ALPHANUMERIC, in_slices, split_words
 
 WINDOW_WORDS = 13
 SAMPLE_EVERY = 8
@@ -198,7 +198,7 @@ def find_phrases(texts: pa.Array, sought: Phrases) -> pa.Array:
 def _finder(sought: Phrases):
     @F.arrow_udf(_FOUND)
     def find(texts: pa.Array) -> pa.Array:
-        return find_phrases(texts, sought)
+        return in_slices(lambda part: find_phrases(part, sought))(texts)
 
     return find
 

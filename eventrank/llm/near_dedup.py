@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrank.llm.words import SPACED, Words, mix, sequence_hashes, split_words
+from eventrank.llm.words import SPACED, Words, content_hashes, in_slices, mix, sequence_hashes, split_words
 from eventrank.operators.components import connected_components
 from eventrank.session import checkpoint
 
@@ -81,6 +81,7 @@ def prob_min_hash(rows: np.ndarray, values: np.ndarray, weights: np.ndarray, n_d
     return winner.reshape(n_docs, _REGISTERS)
 
 
+@in_slices
 def sign(texts: pa.Array) -> pa.Array:
     """Hash of the word sequence, number of distinct shingles and band hashes of each text."""
     parts = []
@@ -93,9 +94,6 @@ def sign(texts: pa.Array) -> pa.Array:
         bands = np.zeros((n, BANDS), np.uint64)
         for k in range(BAND_ROWS):
             bands = mix(bands * np.uint64(31) + registers[:, k::BAND_ROWS][:, :BANDS] + np.uint64(k))
-        place = np.arange(len(words.hashes), dtype=np.uint64) - words.starts[words.rows].astype(np.uint64)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + mix(place)))])
-        content = sums[words.starts[1:]] - sums[words.starts[:-1]]
         size = np.bincount(row, minlength=n)
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]), pa.int32()),
@@ -103,12 +101,13 @@ def sign(texts: pa.Array) -> pa.Array:
         )
         parts.append(
             pa.StructArray.from_arrays(
-                [pa.array(content.view(np.int64)), pa.array(size, pa.int32()), lists], ["content", "n_shingles", "bands"]
+                [pa.array(content_hashes(words)), pa.array(size, pa.int32()), lists], ["content", "n_shingles", "bands"]
             )
         )
     return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("content", pa.int64()), ("n_shingles", pa.int32()), ("bands", pa.list_(pa.int64()))]))
 
 
+@in_slices
 def shingle_sets(texts: pa.Array) -> pa.Array:
     """The distinct shingle hashes of each text."""
     row, value, _ = shingles(split_words(texts, SPACED))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrank.llm.words import SPACED, Words, sequence_hashes, split_words
+from eventrank.llm.words import SPACED, Words, content_hashes, in_slices, sequence_hashes, split_words
 from eventrank.session import checkpoint
 
 WINDOW_WORDS = 20
@@ -47,6 +47,14 @@ def _lists(rows: np.ndarray, n_texts: int, **columns: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
 
+@in_slices
+def contents(texts: pa.Array) -> pa.Array:
+    """Hash of the word sequence and number of words of each text."""
+    words = split_words(texts, SPACED)
+    return pa.StructArray.from_arrays([pa.array(content_hashes(words)), pa.array(np.diff(words.starts), pa.int32())], ["content", "n_words"])
+
+
+@in_slices
 def anchors(texts: pa.Array) -> pa.Array:
     """The distinct anchors of each text: hash and place."""
     words = split_words(texts, SPACED)
@@ -56,6 +64,7 @@ def anchors(texts: pa.Array) -> pa.Array:
     return _lists(rows, len(texts), key=pa.array(hashes.view(np.int64)), place=pa.array(at - words.starts[rows], pa.int32()))
 
 
+@in_slices
 def windows(texts: pa.Array, places: pa.Array) -> pa.Array:
     """The windows of each text whose anchor is at one of the given places.
 
@@ -76,6 +85,7 @@ def windows(texts: pa.Array, places: pa.Array) -> pa.Array:
     return _lists(rows, len(texts), key=pa.array(hashes.view(np.int64)), place=place, again=pa.array(again))
 
 
+@in_slices
 def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
     """Each text's words outside the windows at the given places, joined by single spaces, with counts."""
     n_words, n_removed, kept = [], [], []
@@ -102,18 +112,28 @@ def _digest(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([done.field("n_words"), done.field("n_removed"), pa.array(sums, pa.string())], ["n_words", "n_removed", "text"])
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """doc_id and places: the windows that also start earlier, in a smaller doc_id or before in the same text."""
+def repeated_windows(texts: DataFrame) -> DataFrame:
+    """doc_id and places: windows that also start earlier, in a smaller doc_id or before in the same text.
+
+    Together the places cover every word of such a window. A text with the same
+    words as an earlier one repeats it as a whole, so its windows need no comparison.
+    """
+    whole = checkpoint(texts.select("doc_id", F.arrow_udf(contents, "struct<content: long, n_words: int>")("text").alias("c")).select("doc_id", "c.*"))
+    whole = whole.where(F.col("n_words") >= WINDOW_WORDS)
+    originals = whole.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    copies = whole.join(originals, "content").where("doc_id > first_id").select("doc_id", (F.col("n_words") - WINDOW_WORDS).alias("last"))
+    every = F.array_union(F.sequence(F.lit(0), F.col("last"), F.lit(WINDOW_WORDS)), F.array("last"))
+
     anchored = F.arrow_udf(anchors, "array<struct<key: long, place: int>>")
     windowed = F.arrow_udf(windows, "array<struct<key: long, place: int, again: boolean>>")
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
     keyed = texts.select("doc_id", F.inline(anchored("text")))
     several = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    places = checkpoint(keyed.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    places = keyed.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = checkpoint(places.join(copies, "doc_id", "left_anti"))
     hashed = texts.join(places, "doc_id").select("doc_id", F.inline(windowed("text", "places")))
     first = hashed.where("not again").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = hashed.join(first, "key", "left").where("again or doc_id > first_id")
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places")).union(copies.select("doc_id", every))
 
 
 def remove_repeats(docs: DataFrame, *, digest: bool = False) -> DataFrame:
@@ -127,7 +147,9 @@ def remove_repeats(docs: DataFrame, *, digest: bool = False) -> DataFrame:
     """
     kind = "struct<n_words: long, n_removed: long, text: string>"
     places = F.coalesce("places", F.array().cast("array<int>"))
-    joined = docs.select("doc_id", "text").join(repeated_windows(docs), "doc_id", "left")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    nameless = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).alias("places"))
+    joined = texts.join(repeated_windows(texts), "doc_id", "left").union(nameless)
     done = joined.select("doc_id", F.arrow_udf(_digest if digest else cut, kind)("text", places).alias("kept"))
     return done.select("doc_id", "kept.*")
 

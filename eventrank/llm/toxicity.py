@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.llm.rows import packed
-from eventrank.llm.words import ALPHANUMERIC, split_words
+from eventrank.llm.words import ALPHANUMERIC, in_slices, split_words
+from eventrank.session import checkpoint
 
 # The model is fitted on at most this many examples of each class, none longer than the limit.
 EXAMPLES_PER_CLASS = 4_000
@@ -31,34 +32,39 @@ REJECT_FROM = 0.7
 _SCORED = "struct<score: double, neighbours: array<long>, similarities: array<double>>"
 
 
-def _terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, count) of every text; with a sorted vocabulary, terms are places in it."""
+def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every word, and again of every word's beginning."""
     words = split_words(texts, ALPHANUMERIC, lower=True, prefix=STEM_BYTES)
-    terms, rows = np.concatenate([words.hashes, words.prefixes]), np.concatenate([words.rows, words.rows]).astype(np.int64)
-    if vocabulary is None:
-        vocabulary, at = np.unique(terms, return_inverse=True)
-    elif len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
-        known = vocabulary[at] == terms
-        at, rows = at[known], rows[known]
-    else:
-        at, rows = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    pairs, counts = np.unique(rows * max(1, len(vocabulary)) + at, return_counts=True)
-    return pairs // max(1, len(vocabulary)), (vocabulary, pairs % max(1, len(vocabulary))), counts
-
-
-def _telling(present: np.ndarray, absent_size: int, other: np.ndarray, other_size: int) -> np.ndarray:
+    return np.concatenate([words.rows, words.rows]).astype(np.int64), np.concatenate([words.hashes, words.prefixes])
+
+
+@in_slices
+def _term_counts(texts: pa.Array) -> pa.Array:
+    """The distinct terms of each text with their counts."""
+    rows, values = terms(texts)
+    order = np.lexsort((values, rows))
+    rows, values = rows[order], values[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
+    at = np.flatnonzero(new)
+    pairs = pa.StructArray.from_arrays(
+        [pa.array(values[at].view(np.int64)), pa.array(np.diff(np.append(at, len(rows))), pa.int32())], ["term", "n"]
+    )
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[at], np.arange(len(texts) + 1)), pa.int32()), pairs)
+
+
+def _telling(present: np.ndarray, size_of_class: int, other: np.ndarray, other_size: int) -> np.ndarray:
     """Terms whose presence differs between the classes, by likelihood ratio (p < 1e-5) and threefold rate."""
-    both, size = present + other, absent_size + other_size
+    both, size = present + other, size_of_class + other_size
 
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0.0)
 
     g = 2 * sum(
         part(seen, both * n / size) + part(n - seen, (size - both) * n / size)
-        for seen, n in ((present, absent_size), (other, other_size))
+        for seen, n in ((present, size_of_class), (other, other_size))
     )
-    rate, against = (present + 0.5) / (absent_size + 1), (other + 0.5) / (other_size + 1)
+    rate, against = (present + 0.5) / (size_of_class + 1), (other + 0.5) / (other_size + 1)
     return (g >= 19.5) & (np.maximum(rate / against, against / rate) >= 3)
 
 
@@ -72,16 +78,12 @@ class Neighbours:
     vocabulary: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     unlike: float = 0.0  # score of a text that shares no term with any example
 
-    def fit(self, ids: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> Neighbours:
+    def fit(self, ids: np.ndarray, labels: np.ndarray, weights: np.ndarray, vocabulary: np.ndarray, postings: np.ndarray) -> Neighbours:
+        """``postings`` has the columns example, place in the sorted vocabulary, and count."""
         if not len(ids):
             return self
-        rows, (terms, at), counts = _terms(pa.array(texts, pa.string()))
-        toxic = labels[rows] == 1
-        n_toxic = int((labels == 1).sum())
-        good = _telling(np.bincount(at[toxic], minlength=len(terms)), n_toxic, np.bincount(at[~toxic], minlength=len(terms)), len(ids) - n_toxic)
-        self.vocabulary = terms[good]
-        place = np.cumsum(good) - 1
-        rows, at, counts = rows[good[at]], place[at[good[at]]], counts[good[at]]
+        self.vocabulary = vocabulary
+        rows, at, counts = postings.T
         self.idf = np.log(1 + len(ids) / np.maximum(1, np.bincount(at, minlength=len(self.vocabulary))))
         weight = self._normal(rows, at, counts, len(ids))
         # Examples with the same strongest term lie together, which keeps the blocks' bounds tight.
@@ -165,7 +167,11 @@ class Neighbours:
         near: list[list[int]] = [[] for _ in range(n)]
         alike: list[list[float]] = [[] for _ in range(n)]
         if len(self.vocabulary):
-            rows, (_, at), counts = _terms(texts, self.vocabulary)
+            rows, values = terms(texts)
+            at = np.minimum(np.searchsorted(self.vocabulary, values), len(self.vocabulary) - 1)
+            known = self.vocabulary[at] == values
+            pairs, counts = np.unique(rows[known] * len(self.vocabulary) + at[known], return_counts=True)
+            rows, at = pairs // len(self.vocabulary), pairs % len(self.vocabulary)
             weight = self._normal(rows, at, counts, n)
             starts = np.searchsorted(rows, np.arange(n + 1))
             for k in np.unique(rows):
@@ -189,18 +195,29 @@ def fit(docs: DataFrame, labels: DataFrame) -> Neighbours:
     """Index a bounded sample of the labelled documents that are not held out."""
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    rows = []
-    for kind in sizes:
-        some = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_CLASS)
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.length("text") <= EXAMPLE_CHARS)
-        rows += texts.join(F.broadcast(some), "doc_id").orderBy("doc_id", "text").limit(EXAMPLES_PER_CLASS).collect()
-    found = {kind: sum(r.toxic == kind for r in rows) for kind in sizes}
-    return Neighbours().fit(
-        np.array([r.doc_id for r in rows], np.int64),
-        [r.text for r in rows],
-        np.array([r.toxic for r in rows], np.int64),
-        np.array([sizes[r.toxic] / found[r.toxic] for r in rows], float),
-    )
+    if not sizes:
+        return Neighbours()
+    by_class = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_CLASS) for kind in sorted(sizes)]
+    some = F.broadcast(by_class[0].union(by_class[-1]) if len(by_class) > 1 else by_class[0])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.length("text") <= EXAMPLE_CHARS)
+    counted = F.arrow_udf(_term_counts, "array<struct<term: long, n: int>>")("text")
+    examples = checkpoint(texts.join(some, "doc_id").select("doc_id", "toxic", counted.alias("terms")))
+    ids = np.array(sorted({(r.doc_id, r.toxic) for r in examples.select("doc_id", "toxic").collect()}), np.int64).reshape(-1, 2)
+    n_toxic = int(ids[:, 1].sum())
+    # Only terms that might tell the classes apart leave Spark, and then their postings.
+    each = examples.dropDuplicates(["doc_id", "toxic"]).select("doc_id", "toxic", F.inline("terms"))
+    seen = each.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")).where("toxic + other >= 3")
+    ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("other") + 0.5) / (len(ids) - n_toxic + 1))
+    counts = np.array(seen.where((ratio >= 3) | (ratio <= 1 / 3)).collect(), np.int64).reshape(-1, 3)
+    counts = counts[_telling(counts[:, 1], n_toxic, counts[:, 2], len(ids) - n_toxic)]
+    vocabulary = np.sort(counts[:, 0].copy().view(np.uint64))
+    kept = docs.sparkSession.createDataFrame([(int(t),) for t in counts[:, 0]], "term long")
+    found = np.array(each.join(F.broadcast(kept), "term").select("doc_id", "toxic", "term", "n").collect(), np.int64).reshape(-1, 4)
+    place = {tuple(r): k for k, r in enumerate(ids.tolist())}
+    rows = np.array([place[d, y] for d, y in found[:, :2].tolist()], np.int64)
+    postings = np.stack([rows, np.searchsorted(vocabulary, found[:, 2].copy().view(np.uint64)), found[:, 3]], axis=1)
+    weights = np.array([sizes[y] / (n_toxic if y else len(ids) - n_toxic) for y in ids[:, 1].tolist()], float)
+    return Neighbours().fit(ids[:, 0], ids[:, 1], weights, vocabulary, postings)
 
 
 def score_documents(docs: DataFrame, model: Neighbours) -> DataFrame:
@@ -212,7 +229,7 @@ def score_documents(docs: DataFrame, model: Neighbours) -> DataFrame:
 
     @F.arrow_udf(_SCORED)
     def scored(texts: pa.Array) -> pa.Array:
-        return model.score(texts)
+        return in_slices(model.score)(texts)
 
     return packed(docs, toxicity=scored(F.col("text")))
 

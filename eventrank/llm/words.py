@@ -8,12 +8,15 @@ end between words, which bounds memory however long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -140,6 +143,23 @@ def split_words(texts: pa.Array, kind: np.ndarray, *, lower: bool = False, prefi
     )
 
 
+def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Apply a function of a text column, and others beside it, to slices of bounded size.
+
+    An Arrow batch can hold many long texts; the numpy arrays made from them are
+    several times as large, and this keeps them small however large the batch is.
+    """
+
+    @wraps(function)
+    def run(*columns: pa.Array) -> pa.Array:
+        sizes = np.diff(text_bytes(columns[0])[1])
+        part = np.cumsum(sizes) // SLICE_BYTES
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(sizes)]])
+        return pa.concat_arrays([function(*(c.slice(a, b - a) for c in columns)) for a, b in zip(cuts[:-1], cuts[1:])])
+
+    return run
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of ``length`` consecutive words, texts not regarded."""
     n = len(hashes) - length + 1
@@ -149,3 +169,10 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_BASE) + hashes[k : k + n]
     return mix(total)
+
+
+def content_hashes(words: Words) -> np.ndarray:
+    """A hash of each text's whole word sequence."""
+    place = np.arange(len(words.hashes), dtype=np.uint64) - words.starts[words.rows].astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + mix(place)))])
+    return (sums[words.starts[1:]] - sums[words.starts[:-1]]).view(np.int64)
