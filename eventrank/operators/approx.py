@@ -5,18 +5,15 @@
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna style
   sketch) whose rank error is at most ``N / accuracy``; it returns values
   that occur in the data.
-* Heavy pairs use mergeable Misra-Gries summaries: each task reduces its
-  pairs to at most ``k`` counters, the summaries are merged with one small
-  aggregation, and every estimate is within a known additive error of the
-  exact count. No exact count of every pair is ever shuffled.
+* Heavy pairs use Spark's frequent-items sketch (``approx_top_k``): each task
+  keeps a fixed number of counters, and every estimate is within a known
+  additive error of the exact count. No exact count of every pair is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,28 +53,6 @@ def approx_quantiles_per_key(
     )
 
 
-def _misra_gries(k: int):
-    """Per-task reducer: exact local counts cut down to at most ``k`` counters."""
-
-    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch.groupby(["src", "dst"]).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > k:
-            threshold = counts.iloc[k]
-            counts = counts[counts > threshold] - threshold
-        out = counts.reset_index()
-        out.columns = ["src", "dst", "c"]
-        out["c"] = out["c"].astype("int64")
-        yield out
-
-    return reduce_partition
-
-
 def heavy_pairs(edges: DataFrame, phi: float = 0.001, epsilon: float = 0.0002) -> DataFrame:
     """Pairs whose weight may reach ``phi * N``, with bounded overestimates.
 
@@ -85,25 +60,16 @@ def heavy_pairs(edges: DataFrame, phi: float = 0.001, epsilon: float = 0.0002) -
     Every pair with ``w >= phi*N`` is returned, none with
     ``w < (phi - epsilon)*N``, and ``w <= est_weight <= w + epsilon*N``.
 
-    The counter budget ``k`` is chosen so that the merged Misra-Gries error
-    ``N / (k + 1)`` is at most ``floor(epsilon * N)``; estimates are the
-    merged (under-)counts plus that bound.
+    The frequent-items sketch overestimates by at most ``3.5 / size`` of all
+    rows, so its size follows from ``epsilon``, which must be 3.5e-6 or more
+    and less than half of ``phi``.
     """
-    n = edges.count()
-    if n == 0:
-        return edges.sparkSession.createDataFrame([], "src string, dst string, est_weight bigint")
-    slack = math.floor(epsilon * n)
-    k = n if slack == 0 else math.ceil(n / slack)
-    summaries = edges.select("src", "dst").mapInPandas(
-        _misra_gries(k), "src string, dst string, c long"
+    tracked = math.ceil(3.5 / epsilon)
+    # At most this many pairs can have an estimate of phi * N.
+    most = math.ceil(1 / (phi - epsilon))
+    summary = edges.select(F.to_json(F.array("src", "dst")).alias("pair")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(pair, {most}, {tracked})").alias("top")
     )
-    merged = summaries.groupBy("src", "dst").agg(F.sum("c").alias("c"))
-    # Merge step of the summaries: subtract the (k+1)-th largest counter.
-    cut = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("m"), F.min("c").alias("low")
-    ).first()
-    threshold = int(cut.low) if cut.m > k else 0
-    est = merged.select("src", "dst", (F.col("c") - F.lit(threshold)).alias("f"))
-    return est.where(F.col("f") > 0).select(
-        "src", "dst", (F.col("f") + F.lit(slack)).cast("bigint").alias("est_weight")
-    ).where(F.col("est_weight") >= F.lit(math.ceil(phi * n)))
+    found = summary.select("n", F.inline("top")).where(F.col("count") >= F.ceil(F.lit(phi) * F.col("n")))
+    pair = F.from_json("item", "array<string>")
+    return found.select(pair[0].alias("src"), pair[1].alias("dst"), F.col("count").alias("est_weight"))

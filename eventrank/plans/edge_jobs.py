@@ -2,7 +2,8 @@
 
 Lines split on runs of whitespace without trimming; the first two pieces
 are source and target. Lines with fewer than two pieces are malformed and
-quarantined by default (``on_malformed="fail"`` stops the job instead).
+written to the ``quarantine`` table by default (``on_malformed="fail"`` stops
+the job instead).
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from eventrank.sources.tables import read_table
 LINKS = "link_lines"
 
 
-def _edges(spark: SparkSession, folder: str, on_malformed: str = "quarantine") -> DataFrame:
-    return parse_edge_lines(read_table(spark, folder, LINKS), on_malformed=on_malformed).rows
+def _edges(
+    spark: SparkSession, folder: str, on_malformed: str = "quarantine", quarantine: str | None = None
+) -> DataFrame:
+    parsed = parse_edge_lines(read_table(spark, folder, LINKS), on_malformed=on_malformed)
+    return sinks.accepted_rows(parsed, quarantine, on_malformed)
 
 
-def read_edge_list(spark: SparkSession, folder: str) -> DataFrame:
+def read_edge_list(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """``(file_name, line_no, src, dst)`` for every line with two or more pieces."""
-    return _edges(spark, folder)
+    return _edges(spark, folder, quarantine=quarantine)
 
 
 def distinct_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +65,14 @@ def edge_list_ranking(
     iterations: int = 10,
     output: str | None = None,
     on_malformed: str = "quarantine",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Ranks over the distinct edges (self-loops kept), printed as sentences.
 
     Writes ``<vertex> has rank: <rank>.`` lines to a text folder and returns
     ``(vertex, rank)``.
     """
-    edges = _edges(spark, folder, on_malformed)
+    edges = _edges(spark, folder, on_malformed, quarantine)
     ranks = checkpoint(ranking.pagerank(graph.edge_weights(edges, distinct=True), iterations))
     sinks.write_report_lines(
         ranks,

@@ -42,11 +42,19 @@ def country_weights(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def actor_influence_report_table(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
-    """Rank with mean mentions per country, ordered by rank ascending."""
+def _influence_report(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
     return reports.influence_report(stats.pair_summary(_events(spark, folder)), iterations)
 
 
+def actor_influence_report_table(
+    spark: SparkSession, folder: str, iterations: int = 10, output: str | None = None
+) -> DataFrame:
+    """Rank with mean mentions per country, written as a table ordered by rank, then actor."""
+    path = output or fresh_dir(spark, "influence-table")
+    _influence_report(spark, folder, iterations).write.mode("errorifexists").parquet(path)
+    return reports.order_by_rank(spark.read.parquet(path))
+
+
 def actor_full_report(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
     """Rank, event count, summed, truncated-total and mean mentions per country."""
     return reports.full_report(stats.pair_summary(_events(spark, folder)), iterations)
@@ -60,7 +68,7 @@ def deduplicated_influence_report(spark: SparkSession, folder: str, iterations:
 
 def named_influence_report(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
     """The influence report with each country's name (null when unlisted)."""
-    report = actor_influence_report_table(spark, folder, iterations)
+    report = _influence_report(spark, folder, iterations)
     names = read_table(spark, folder, COUNTRIES).select(
         F.col("country_code").alias("actor"), "country_name"
     )
@@ -79,12 +87,12 @@ def report_for_date_range(
 
 def first_row(spark: SparkSession, folder: str) -> DataFrame:
     """The least influential ranked country of the influence report."""
-    return reports.first_row(actor_influence_report_table(spark, folder))
+    return reports.first_row(_influence_report(spark, folder))
 
 
 def top_influential_actors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most influential countries with positions 1..k."""
-    return reports.top_ranked(actor_influence_report_table(spark, folder), k)
+    return reports.top_ranked(_influence_report(spark, folder), k)
 
 
 # ---------------------------------------------------------------- statistics
@@ -333,7 +341,7 @@ def upsert_daily_actor_stats(spark: SparkSession, folder: str, table: str | None
 def sink_single_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the influence report as one ordered text file; return its lines."""
     path = output or fresh_dir(spark, "influence-report")
-    report = checkpoint(actor_influence_report_table(spark, folder))
+    report = checkpoint(_influence_report(spark, folder))
     sinks.sink_single_text(report, path)
     return sinks.read_single_text(spark, path)
 
@@ -350,7 +358,7 @@ def sink_append_csv(spark: SparkSession, folder: str, output: str | None = None,
 def sink_append_tsv(spark: SparkSession, folder: str, output: str | None = None, runs: int = 2) -> DataFrame:
     """Append ``actor<TAB>rank`` lines ``runs`` times; return line counts."""
     path = output or fresh_dir(spark, "ranks-tsv")
-    report = checkpoint(actor_influence_report_table(spark, folder))
+    report = checkpoint(_influence_report(spark, folder))
     for _ in range(runs):
         sinks.sink_append_tsv(report.select("actor", "rank"), path)
     return sinks.read_line_counts(spark, path)

@@ -3,8 +3,8 @@
 Export lines come as ``(file_name, line_no, line)`` rows. Tab files
 (``*.CSV``) are headerless; comma shards (``*.csv``) carry header lines that
 are dropped wherever they occur. Fields are split without honouring quotes
-and without trimming. Malformed lines are quarantined by default; pass
-``on_malformed="fail"`` to stop the job at the first one instead.
+and without trimming. Malformed lines are written to the ``quarantine`` table
+by default; pass ``on_malformed="fail"`` to stop the job at the first one instead.
 """
 
 from __future__ import annotations
@@ -34,14 +34,14 @@ def _pairs(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- readers
 
 
-def read_events_tsv(spark: SparkSession, folder: str) -> DataFrame:
+def read_events_tsv(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Actor pairs with mentions from the tab files, one row per line of 18+ fields."""
-    return events.read_events_tsv(_lines(spark, folder)).rows
+    return sinks.accepted_rows(events.read_events_tsv(_lines(spark, folder)), quarantine)
 
 
-def read_events_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_events_csv(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Actor pairs with mentions from the comma shards, headers dropped."""
-    return events.read_events_csv(_lines(spark, folder)).rows
+    return sinks.accepted_rows(events.read_events_csv(_lines(spark, folder)), quarantine)
 
 
 def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,10 +83,12 @@ def actor_ranking(
     iterations: int = 10,
     output: str | None = None,
     on_malformed: str = "quarantine",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Rank countries of the tab files and append ``actor<TAB>rank`` lines, ascending."""
     parsed = events.read_events_tsv(_lines(spark, folder), on_malformed=on_malformed)
-    edges = graph.interaction_edges(parsed.rows, "actor1", "actor2")
+    rows = sinks.accepted_rows(parsed, quarantine, on_malformed)
+    edges = graph.interaction_edges(rows, "actor1", "actor2")
     ranks = ranking.pagerank(graph.edge_weights(edges), iterations)
     report = reports.order_by_rank(ranks.select(F.col("vertex").alias("actor"), "rank"))
     sinks.sink_append_tsv(report, output or fresh_dir(spark, "actor-ranks"))
@@ -99,12 +101,14 @@ def actor_activity_report(
     iterations: int = 10,
     output: str | None = None,
     on_malformed: str = "quarantine",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Rank and event count per country from the tab files, appended as CSV lines."""
     parsed = events.read_events_tsv(
         _lines(spark, folder), require_mentions=True, on_malformed=on_malformed
     )
-    report = checkpoint(reports.activity_report(_pairs(parsed.rows), iterations))
+    rows = sinks.accepted_rows(parsed, quarantine, on_malformed)
+    report = checkpoint(reports.activity_report(_pairs(rows), iterations))
     sinks.sink_append_csv(report, output or fresh_dir(spark, "activity-report"), "event_count")
     return report
 
@@ -116,6 +120,7 @@ def actor_influence_report(
     output: str | None = None,
     file_pattern: str = lines.COMMA_FILES,
     on_malformed: str = "quarantine",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Rank and mean mentions per country from the comma shards, as one ordered text file.
 
@@ -129,15 +134,16 @@ def actor_influence_report(
         require_mentions=True,
         on_malformed=on_malformed,
     )
-    report = checkpoint(reports.influence_report(_pairs(parsed.rows), iterations))
+    rows = sinks.accepted_rows(parsed, quarantine, on_malformed)
+    report = checkpoint(reports.influence_report(_pairs(rows), iterations))
     sinks.sink_single_text(report, output or fresh_dir(spark, "influence-report"))
     return report
 
 
-def actor_mention_total(spark: SparkSession, folder: str) -> DataFrame:
+def actor_mention_total(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Sum of truncated mentions per first actor of the tab files."""
     parsed = events.read_events_tsv(_lines(spark, folder), require_mentions=True)
-    rows = parsed.rows.where(is_present("actor1"))
+    rows = sinks.accepted_rows(parsed, quarantine).where(is_present("actor1"))
     return rows.groupBy(F.col("actor1").alias("actor")).agg(
         F.sum(F.col("mentions").cast("long")).cast("bigint").alias("total_mentions")
     )

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.functions.text import python_number_text
+from eventrank.session import fresh_dir
+from eventrank.sources.malformed import Parsed
 
 LAYOUTS = ("sentence", "tab", "semicolon", "tuple")
 
@@ -150,3 +152,16 @@ def read_line_counts(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("value").alias("line"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
+
+
+def accepted_rows(parsed: Parsed, quarantine: str | None = None, on_malformed: str = "quarantine") -> DataFrame:
+    """The parsed rows of a read, after its rejected lines are written to a table.
+
+    The table keeps each line's file name, number, text and reason. Without a
+    path it lies in a fresh ``quarantine-`` folder under the shared checkpoint
+    folder. The modes ``fail`` and ``drop`` write none.
+    """
+    if on_malformed == "quarantine":
+        path = quarantine or fresh_dir(parsed.rows.sparkSession, "quarantine")
+        parsed.rejected.write.mode("errorifexists").parquet(path)
+    return parsed.rows

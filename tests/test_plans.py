@@ -8,7 +8,7 @@ import re
 import pytest
 
 from eventrank.operators import graph, ranking, stats
-from eventrank.plans import event_jobs
+from eventrank.plans import event_jobs, reports
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,10 @@ def test_pair_summary_reads_three_columns(spark, folder, capsys):
 
 
 def test_flagship_has_no_python_evaluation(spark, folder, capsys):
-    text = plan_text(event_jobs.actor_influence_report_table(spark, folder), capsys)
+    events = spark.read.parquet(f"{folder}/event_records.parquet")
+    report = reports.influence_report(stats.pair_summary(events), materialize=False)
+    text = plan_text(report, capsys)
+    assert "event_records" in text
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
         assert node not in text
 
