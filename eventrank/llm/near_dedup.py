@@ -6,10 +6,14 @@ shingle that reached it. Two signatures then agree in a register with the
 probability Jaccard similarity of the documents. Arrivals later than the last
 filled register cannot matter, so each shingle stops early.
 
-Documents that share a band of registers are compared with the leading
-documents of that band, never with all others, and a link counts only if the
-shingle sets themselves are similar enough. Identical word sequences are one
-node from the start, so a text copied a million times costs one comparison.
+Documents that share a band of registers are first compared with the leading
+documents of that band, and a link counts only if the shingle sets themselves
+are similar enough. That joins nearly all of a class. Where a band still holds
+documents of several classes, those outside its largest class are then compared
+with all members of other classes, so no link that could join two classes is
+lost. Bitmaps of the shingle sets give an upper bound of the similarity and
+settle most of these pairs before they become rows. Identical word sequences are
+one node from the start, so a text copied a million times costs one comparison.
 """
 
 from __future__ import annotations
@@ -31,7 +35,9 @@ BAND_ROWS = 5
 _REGISTERS = BANDS * BAND_ROWS
 # Documents signed together; bounds the register table.
 _SIGNED = 2_000
-_SIGNATURE = "struct<content: long, n_shingles: int, bands: array<long>>"
+# Bits that tell for each part of the hash range whether it holds an odd number of shingles.
+_PARITY_BITS = 1_024
+_SIGNATURE = "struct<content: long, n_shingles: int, bands: array<long>, parity: array<long>>"
 
 
 def shingles(words: Words, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,9 +87,19 @@ def prob_min_hash(rows: np.ndarray, values: np.ndarray, weights: np.ndarray, n_d
     return winner.reshape(n_docs, _REGISTERS)
 
 
+def parities(rows: np.ndarray, values: np.ndarray, n_docs: int) -> np.ndarray:
+    """For each text, the parity of its number of distinct shingles in each part of the hash range, as 64-bit words.
+
+    Two texts differ in at least as many shingles as bits.
+    """
+    part = (values % np.uint64(_PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(rows.astype(np.int64) * _PARITY_BITS + part, minlength=n_docs * _PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 @in_slices
 def sign(texts: pa.Array) -> pa.Array:
-    """Hash of the word sequence, number of distinct shingles and band hashes of each text."""
+    """Hash of the word sequence, number of distinct shingles, band hashes and parities of each text."""
     parts = []
     for begin in range(0, len(texts), _SIGNED):
         words = split_words(texts.slice(begin, _SIGNED), SPACED)
@@ -99,12 +115,18 @@ def sign(texts: pa.Array) -> pa.Array:
             pa.array(np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]), pa.int32()),
             pa.array(bands[size > 0].ravel().view(np.int64)),
         )
+        bits = pa.ListArray.from_arrays(
+            pa.array(np.arange(n + 1) * (_PARITY_BITS // 64), pa.int32()), pa.array(parities(row, value, n))
+        )
         parts.append(
             pa.StructArray.from_arrays(
-                [pa.array(content_hashes(words)), pa.array(size, pa.int32()), lists], ["content", "n_shingles", "bands"]
+                [pa.array(content_hashes(words)), pa.array(size, pa.int32()), lists, bits],
+                ["content", "n_shingles", "bands", "parity"],
             )
         )
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("content", pa.int64()), ("n_shingles", pa.int32()), ("bands", pa.list_(pa.int64()))]))
+    longs = pa.list_(pa.int64())
+    kind = pa.struct([("content", pa.int64()), ("n_shingles", pa.int32()), ("bands", longs), ("parity", longs)])
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
 @in_slices
@@ -120,15 +142,24 @@ def _jaccard(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def _leaders(nodes: DataFrame) -> DataFrame:
-    """Pairs (node, leader) to compare: two leaders for each band that several nodes share.
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two sets of these sizes can be similar enough."""
+    return F.least(a, b) >= THRESHOLD * F.greatest(a, b)
+
+
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """(node, n_shingles, band, value, shared) for each band value that several nodes have."""
+    banded = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("bands").alias("band", "value"))
+    counts = banded.groupBy("band", "value").agg(F.count("*").alias("shared")).where("shared > 1")
+    return checkpoint(banded.join(counts, ["band", "value"]))
+
+
+def _leaders(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare first: each node with two leaders of each of its bands.
 
     One leader is the node that shares most bands with others, such as the
     original among edited copies; the other is a different one for each band.
     """
-    banded = nodes.where("copy_of is null").select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("bands").alias("band", "value"))
-    counts = banded.groupBy("band", "value").agg(F.count("*").alias("shared")).where("shared > 1")
-    shared = checkpoint(banded.join(counts, ["band", "value"]))
     reach = shared.groupBy("node").agg(F.sum("shared").alias("reach"))
     ranked = shared.join(reach, "node")
     lead = ranked.groupBy("band", "value").agg(
@@ -136,47 +167,70 @@ def _leaders(nodes: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("node", "band"), F.col("node"), F.col("n_shingles"))).alias("any"),
     )
     lead = lead.select("band", "value", F.explode(F.array(F.struct("most.node", "most.n_shingles"), F.struct("any.node", "any.n_shingles"))).alias("lead"))
-    # Sets of very different size cannot be similar enough.
-    alike = F.least("n_shingles", "lead.n_shingles") >= THRESHOLD * F.greatest("n_shingles", "lead.n_shingles")
+    alike = _alike(F.col("n_shingles"), F.col("lead.n_shingles"))
     return shared.join(lead, ["band", "value"]).where((F.col("node") != F.col("lead.node")) & alike).select(
         F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")
     ).distinct()
 
 
+def _undecided(shared: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes that share a band and may still be similar enough.
+
+    ``classes`` gives the (node, component) found so far; others are alone.
+    A band's largest class is never compared with itself.
+    """
+    member = shared.join(classes, "node", "left").select("node", "n_shingles", "band", "value", F.coalesce("component", "node").alias("class"))
+    sizes = member.groupBy("band", "value", "class").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band", "value").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("classes"))
+    member = member.join(mixed.where("classes > 1").drop("classes"), ["band", "value"])
+    member = checkpoint(member.join(nodes.select(F.col("doc_id").alias("node"), "parity"), "node"))
+    a, b = member.where("class != main").alias("a"), member.alias("b")
+    bits = F.aggregate(F.zip_with("a.parity", "b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    # Sets that differ in d elements have a similarity of (m - d) / (m + d), where m is the sum of their sizes.
+    total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    once = (F.col("b.class") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
+    may = (F.col("a.class") != F.col("b.class")) & once & _alike(F.col("a.n_shingles"), F.col("b.n_shingles")) & (total - bits >= THRESHOLD * (total + bits))
+    same = (F.col("a.band") == F.col("b.band")) & (F.col("a.value") == F.col("b.value"))
+    return a.join(b, same & may).select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct()
+
+
+def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node", "left_semi")
+    sets = checkpoint(sets.select("node", F.arrow_udf(shingle_sets, "array<long>")("text").alias("shingles")))
+    left, right = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
+    return checkpoint(pairs.join(left, "a").join(right, "b").where(_jaccard(F.col("sa"), F.col("sb")) >= THRESHOLD).select("a", "b").distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links, class_size.
+    """One row per document: doc_id, class_id, class_size.
 
     Documents belong to one class when a chain of links joins them; a link needs
     a Jaccard similarity of their five-word shingle sets of 0.8 or more.
-    ``class_id`` is the smallest doc_id of the class. ``n_links`` counts a
-    document's links to other texts; copies of a text share those of the first
-    one. Documents without words, null texts included, are like no other and
-    stay alone. Rows with a null doc_id are left out.
+    ``class_id`` is the smallest doc_id of the class. Documents without words,
+    null texts included, are like no other and stay alone. Rows with a null
+    doc_id are left out.
     """
     signed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.arrow_udf(sign, _SIGNATURE)("text").alias("s"))
     signed = checkpoint(signed.select("doc_id", "s.*"))
     worded = signed.where("n_shingles > 0")
-    firsts = worded.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    nodes = worded.join(firsts, "content")
-    nodes = checkpoint(
-        nodes.select("doc_id", "n_shingles", F.when(F.col("first") != F.col("doc_id"), F.col("first")).alias("copy_of"), F.when(F.col("first") == F.col("doc_id"), F.col("bands")).alias("bands"))
-    )
-    pairs = checkpoint(_leaders(nodes))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node", "left_semi")
-    sets = checkpoint(sets.select("node", F.arrow_udf(shingle_sets, "array<long>")("text").alias("shingles")))
-    left, right = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    links = checkpoint(pairs.join(left, "a").join(right, "b").where(_jaccard(F.col("sa"), F.col("sb")) >= THRESHOLD).select("a", "b").distinct())
-    classes = connected_components(links, "a", "b").select(F.col("vertex").alias("node"), "component")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    known = nodes.select("doc_id", F.coalesce("copy_of", "doc_id").alias("node"))
-    whole = known.join(classes.join(degree, "node"), "node", "left").select(
-        "doc_id", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
-    alone = signed.where("n_shingles = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    result = checkpoint(whole.union(alone))
+    firsts = worded.groupBy("content").agg(F.min("doc_id").alias("first"))
+    node_of = checkpoint(worded.select("doc_id", "content").join(firsts, "content").select("doc_id", F.col("first").alias("node")))
+    nodes = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    shared = _shared_bands(nodes)
+    links = _links(docs, checkpoint(_leaders(shared)))
+    classes = checkpoint(connected_components(links, "a", "b").select(F.col("vertex").alias("node"), "component"))
+    late = _links(docs, checkpoint(_undecided(shared, classes, nodes)))
+    for end in "ab":  # links between classes
+        known = classes.select(F.col("node").alias(end), "component")
+        late = late.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = connected_components(late, "a", "b").select(F.col("vertex").alias("class_id"), F.col("component").alias("whole"))
+    found = node_of.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
+    found = found.join(merged, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id"))
+    result = checkpoint(found.union(signed.where("n_shingles = 0").select("doc_id", F.col("doc_id").alias("class_id"))))
     sizes = result.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return result.join(sizes, "class_id").select("doc_id", "class_id", "n_links", "class_size")
+    return result.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
