@@ -9,10 +9,11 @@ statistics roll up from it, so a report reads its input once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import is_present
+from eventrank.session import checkpoint
 
 ACTOR1 = "actor1_country"
 ACTOR2 = "actor2_country"
@@ -147,3 +148,43 @@ def daily_actor_counts(
 def export_day(added_at: str = "added_at") -> Column:
     """The export day of a record: the date of its export timestamp."""
     return F.to_date(F.col(added_at))
+
+
+def monthly_relations(events: DataFrame) -> DataFrame:
+    """Events of each ordered actor pair by the month in which they happened.
+
+    Quad classes 1 and 2 are cooperation, 3 and 4 conflict. Events of an actor
+    towards itself are left out.
+    """
+    between = events.where(is_present(ACTOR1) & is_present(ACTOR2) & (F.col(ACTOR1) != F.col(ACTOR2)))
+    month = F.trunc("event_day", "month").alias("month")
+    return between.groupBy(F.col(ACTOR1).alias("actor1"), F.col(ACTOR2).alias("actor2"), month).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("quad_class").isin(1, 2), 1)).alias("cooperation_events"),
+        F.count(F.when(F.col("quad_class").isin(3, 4), 1)).alias("conflict_events"),
+        F.avg("goldstein").alias("avg_goldstein"),
+        F.avg("avg_tone").alias("avg_tone"),
+    )
+
+
+def surges(events: DataFrame, factor: float = 2.0, minimum: int = 5, days: int = 7) -> DataFrame:
+    """Actors and export days with at least ``minimum`` events and ``factor`` times the baseline.
+
+    The baseline is the mean daily count of the ``days`` days before, days
+    without events included. The table's first ``days`` days have none.
+    """
+    counts = checkpoint(
+        events.groupBy(F.col(ACTOR1).alias("actor"), export_day().alias("export_day")).agg(
+            F.count(F.lit(1)).alias("events")
+        )
+    )
+    first = counts.agg(F.min("export_day")).first()[0]
+    before = Window.partitionBy("actor").orderBy(F.unix_date("export_day")).rangeBetween(-days, -1)
+    baseline = F.coalesce(F.sum("events").over(before), F.lit(0)) / F.lit(float(days))
+    return (
+        counts.where(is_present("actor"))
+        .withColumn("baseline", baseline)
+        .where((F.col("events") >= minimum) & (F.col("events") >= F.lit(factor) * F.col("baseline")))
+        .where(F.datediff("export_day", F.lit(first).cast("date")) >= days)
+        .select("actor", "export_day", "events", "baseline")
+    )

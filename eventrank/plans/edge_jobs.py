@@ -1,4 +1,4 @@
-"""Jobs over whitespace-separated edge lists (the ``link_lines`` table).
+"""Jobs over whitespace-separated edge lists (the tables ``link_lines`` and ``hub_link_lines``).
 
 Lines split on runs of whitespace without trimming; the first two pieces
 are source and target. Lines with fewer than two pieces are malformed and
@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.operators import graph, ranking
+from eventrank.operators.components import connected_components
 from eventrank.plans import sinks
 from eventrank.session import checkpoint, fresh_dir
 from eventrank.sources.edges import read_edge_list as parse_edge_lines
 from eventrank.sources.tables import read_table
 
 LINKS = "link_lines"
+HUB_LINKS = "hub_link_lines"
 
 
 def _edges(
-    spark: SparkSession, folder: str, on_malformed: str = "quarantine", quarantine: str | None = None
+    spark: SparkSession,
+    folder: str,
+    on_malformed: str = "quarantine",
+    quarantine: str | None = None,
+    table: str = LINKS,
 ) -> DataFrame:
-    parsed = parse_edge_lines(read_table(spark, folder, LINKS), on_malformed=on_malformed)
+    parsed = parse_edge_lines(read_table(spark, folder, table), on_malformed=on_malformed)
     return sinks.accepted_rows(parsed, quarantine, on_malformed)
 
 
@@ -59,6 +65,23 @@ def pagerank_weighted(spark: SparkSession, folder: str, iterations: int = 10) ->
     return ranking.pagerank(graph.edge_weights(edges), iterations)
 
 
+def hub_edge_ranking(
+    spark: SparkSession, folder: str, iterations: int = 10, quarantine: str | None = None
+) -> DataFrame:
+    """The weighted ranking of an edge list in which one source sends a third of all edges."""
+    edges = _edges(spark, folder, quarantine=quarantine, table=HUB_LINKS)
+    edges = graph.drop_blank_endpoints(graph.drop_self_loops(edges))
+    return ranking.pagerank(graph.edge_weights(edges), iterations)
+
+
+def link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The connected part each vertex belongs to, named by its smallest vertex, and that part's size."""
+    edges = graph.drop_blank_endpoints(_edges(spark, folder))
+    members = checkpoint(connected_components(edges))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").select("vertex", "component", "size")
+
+
 def edge_list_ranking(
     spark: SparkSession,
     folder: str,

@@ -132,6 +132,18 @@ def daily_actor_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("actor", F.col("_day").alias("event_day"), "event_count", "mention_sum")
 
 
+def bilateral_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how each country acted towards each other one: cooperation, conflict, score and tone."""
+    return stats.monthly_relations(_events(spark, folder))
+
+
+def attention_surges(
+    spark: SparkSession, folder: str, factor: float = 2.0, minimum: int = 5
+) -> DataFrame:
+    """Export days on which a country has far more events than in the week before."""
+    return stats.surges(_events(spark, folder), factor, minimum)
+
+
 def late_event_share(spark: SparkSession, folder: str, lateness_days: int = 1) -> DataFrame:
     """Per export day, the share of events more than a day older than their export."""
     return quality.late_event_share(_events(spark, folder), lateness_days)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("countries", "event_records", "export_lines", "export_files", "link_lines")
+TABLES = ("countries", "event_records", "export_lines", "export_files", "link_lines", "hub_link_lines")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
