@@ -19,10 +19,10 @@ from eventrank.session import checkpoint
 
 # Digests in one shard of the index, and documents looked up by one task at once.
 SHARD_KEYS = 50_000
-LOOKUP_ROWS = 500_000
+LOOKUP_ROWS = 50_000
 
 _INDEX = (
-    "shard int, n_keys long, n_rows long, level_bits array<long>, bits binary, digests binary, "
+    "shard int, n_keys long, level_bits array<long>, bits binary, digests binary, "
     "keep_ids array<long>, keep_rows array<long>, group_sizes array<long>"
 )
 _FOUND = "row_id long, keep_id long, keep_row long, group_size long"
@@ -89,7 +89,6 @@ def _build_shard(key: tuple, table: pa.Table) -> pa.Table:
     row = {
         "shard": key[0].as_py(),
         "n_keys": len(order),
-        "n_rows": int(np.sum(table["group_size"].to_numpy())),
         "level_bits": sizes,
         "bits": np.packbits(bits).tobytes(),
         "digests": digests.reshape(-1, 32)[order].tobytes(),
@@ -97,7 +96,7 @@ def _build_shard(key: tuple, table: pa.Table) -> pa.Table:
         "keep_rows": table["keep_row"].to_pylist(),
         "group_sizes": table["group_size"].to_pylist(),
     }
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()] + [pa.list_(pa.int64())] * 3
+    types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()] + [pa.list_(pa.int64())] * 3
     return pa.table({k: pa.array([v], t) for (k, v), t in zip(row.items(), types)})
 
 
@@ -138,17 +137,15 @@ def _shard_of(shards: int) -> Column:
 def look_up(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     """Winner and group size of each row's digest; null where the index has no such digest.
 
-    ``digests`` has row_id and digest. A shard that many rows ask for, as when
-    one text fills a third of the corpus, is copied to several tasks that share
-    its rows, so no task gets more than a bounded number.
+    ``digests`` has row_id and digest. A shard that many rows ask for, with or
+    without a copy, goes to several tasks that share these rows, so no task
+    gets more than a bounded number. An empty index counts as one shard.
     """
-    parts = index.select("shard", F.ceil(F.col("n_rows") / LOOKUP_ROWS).cast("int").alias("parts"))
-    asked = (
-        digests.withColumn("shard", _shard_of(shards))
-        .join(parts, "shard", "left")
-        .select("row_id", "digest", "shard", F.pmod(F.xxhash64("row_id"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"))
-    )
-    copies = index.drop("shards").withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n_rows") / LOOKUP_ROWS).cast("int") - 1)))
+    asked = digests.withColumn("shard", _shard_of(shards))
+    # One row a shard; joined by broadcast, as a shuffle by shard would bring its rows together again.
+    parts = F.broadcast(asked.groupBy("shard").agg(F.ceil(F.count("*") / LOOKUP_ROWS).cast("int").alias("parts")))
+    asked = asked.join(parts, "shard").select("row_id", "digest", "shard", F.pmod(F.xxhash64("row_id"), "parts").cast("int").alias("part"))
+    copies = index.drop("shards").join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     return asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(_look_up, _FOUND)
 
 
