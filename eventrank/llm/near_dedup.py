@@ -4,7 +4,9 @@ Every shingle of a document sends points at exponential intervals, faster the
 more often it occurs, and each register of the signature keeps the earliest
 shingle that reached it. Two signatures then agree in a register with the
 probability Jaccard similarity of the documents. Arrivals later than the last
-filled register cannot matter, so each shingle stops early.
+filled register cannot matter, so each shingle stops early. A text that repeats
+shingles also gets a signature that counts each of them once, so that a line
+repeated many times does not hide it from texts with the same set of shingles.
 
 Documents that share a band of registers are first compared with the leading
 documents of that band, and a link counts only if the shingle sets themselves
@@ -97,23 +99,38 @@ def parities(rows: np.ndarray, values: np.ndarray, n_docs: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _bands(registers: np.ndarray) -> np.ndarray:
+    """Hashes of the bands (n_docs x bands) of signatures."""
+    bands = np.zeros((len(registers), BANDS), np.uint64)
+    for k in range(BAND_ROWS):
+        bands = mix(bands * np.uint64(31) + registers[:, k::BAND_ROWS][:, :BANDS] + np.uint64(k))
+    return bands
+
+
 @in_slices
 def sign(texts: pa.Array) -> pa.Array:
-    """Hash of the word sequence, number of distinct shingles, band hashes and parities of each text."""
+    """Hash of the word sequence, number of distinct shingles, band hashes and parities of each text.
+
+    Texts that repeat shingles have a second round of band hashes, with null where it agrees with the first.
+    """
     parts = []
     for begin in range(0, len(texts), _SIGNED):
         words = split_words(texts.slice(begin, _SIGNED), SPACED)
         n = len(words.starts) - 1
         row, value, count = shingles(words)
-        # Minima of equal shingles agree only if their counts do, relative to the rest of the text.
-        registers = prob_min_hash(row, value, count.astype(float), n)
-        bands = np.zeros((n, BANDS), np.uint64)
-        for k in range(BAND_ROWS):
-            bands = mix(bands * np.uint64(31) + registers[:, k::BAND_ROWS][:, :BANDS] + np.uint64(k))
         size = np.bincount(row, minlength=n)
+        # Minima of equal shingles agree only if their counts do, relative to the rest of the text.
+        bands = _bands(prob_min_hash(row, value, count.astype(float), n))
+        # With every count 1 both signatures are the same, so only other texts need the second.
+        repeats = np.bincount(row, count, minlength=n) > size
+        inside = repeats[row]
+        once = bands.copy()
+        once[repeats] = _bands(prob_min_hash((np.cumsum(repeats) - 1)[row[inside]], value[inside], np.ones(inside.sum()), repeats.sum()))
+        given = np.repeat(np.stack([size > 0, repeats], axis=1), BANDS, axis=1)
+        known = np.concatenate([np.zeros(bands.shape, bool), once == bands], axis=1)
         lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]), pa.int32()),
-            pa.array(bands[size > 0].ravel().view(np.int64)),
+            pa.array(np.concatenate([[0], np.cumsum(given.sum(axis=1))]), pa.int32()),
+            pa.array(np.concatenate([bands, once], axis=1)[given].view(np.int64), mask=known[given]),
         )
         bits = pa.ListArray.from_arrays(
             pa.array(np.arange(n + 1) * (_PARITY_BITS // 64), pa.int32()), pa.array(parities(row, value, n))
@@ -150,6 +167,7 @@ def _alike(a: Column, b: Column) -> Column:
 def _shared_bands(nodes: DataFrame) -> DataFrame:
     """(node, n_shingles, band, value, shared) for each band value that several nodes have."""
     banded = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("bands").alias("band", "value"))
+    banded = banded.where("value is not null").withColumn("band", F.col("band") % BANDS)
     counts = banded.groupBy("band", "value").agg(F.count("*").alias("shared")).where("shared > 1")
     return checkpoint(banded.join(counts, ["band", "value"]))
 
