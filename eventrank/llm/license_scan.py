@@ -4,7 +4,9 @@ All of it is built-in expressions. Documents are cut into windows of eight
 words that start every four words, so each notice fills a good part of at least
 one window. A window's band value is its smallest pair of neighbouring words
 under one of several orderings; a template is a candidate where a window has
-one of its values. A match needs the template's own word pairs in the text there.
+one of its values. Short templates, which fill too little of a window, are
+candidates wherever their last word pair stands. A match needs the template's
+own word pairs in the text there.
 """
 
 from __future__ import annotations
@@ -14,28 +16,78 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Notices by license, in the wording that their publishers recommend.
+def _named(*names: str) -> tuple[str, ...]:
+    """Short notices around a license's name."""
+    forms = ("under {}", "under the {}", "{} License", "{} Licence", "{} licensed", "License {}", "SPDX-License-Identifier: {}")
+    return tuple(form.format(name) for name in names for form in forms)
+
+
+def _creative_commons(code: str, *titles: str) -> tuple[str, ...]:
+    """Short notices of one of the Creative Commons licenses."""
+    forms = ("under {}", "under a {}", "under the {}", "License {}", "SPDX-License-Identifier: {}", "{} License", "{} 4", "{} 3", "{} 2")
+    return tuple(form.format(code) for form in forms) + tuple(f"Creative Commons Attribution {t}".strip() for t in titles)
+
+
+# Notices by license: names as people write them, and the wording that publishers recommend.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version",
-    "Apache-2.0 header": "you may not use this file except in compliance with the License",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY": "Licensed under CC BY",
-    "CC-BY-NC": "Licensed under CC BY-NC",
-    "CC-BY-SA": "Licensed under CC BY-SA",
-    "Creative Commons": "This work is licensed under a Creative Commons Attribution",
-    "GPL": "is licensed under the GNU General Public License, version",
-    "GPL header": "under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "LGPL": "under the terms of the GNU Lesser General Public License",
-    "MIT": "Released under the MIT License",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "AGPL": ("Affero General Public License", *_named("AGPL", "AGPLv3")),
+    "Apache-2.0": (
+        "Apache License",
+        "Apache 2.0",
+        *_named("Apache"),
+        "MIT OR Apache",
+        "you may not use this file except in compliance with the License",
+    ),
+    "BSD": (
+        "BSD 2 Clause",
+        "BSD 3 Clause",
+        *_named("BSD"),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ),
+    "CC-BY": _creative_commons("CC BY", ""),
+    "CC-BY-NC": _creative_commons("CC BY-NC", "NonCommercial", "Non Commercial"),
+    "CC-BY-NC-ND": _creative_commons("CC BY-NC-ND", "NonCommercial NoDerivatives", "NonCommercial NoDerivs", "Non Commercial No Derivatives"),
+    "CC-BY-NC-SA": _creative_commons("CC BY-NC-SA", "NonCommercial ShareAlike", "Non Commercial Share Alike"),
+    "CC-BY-ND": _creative_commons("CC BY-ND", "NoDerivatives", "NoDerivs", "No Derivatives"),
+    "CC-BY-SA": _creative_commons("CC BY-SA", "ShareAlike", "Share Alike"),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero", *_named("CC0")),
+    "Creative Commons": ("Creative Commons License", "under Creative Commons"),
+    "EPL": ("Eclipse Public License", *_named("EPL")),
+    "GPL": (
+        "GNU General Public License",
+        "GNU GPL",
+        "GPL v2",
+        "GPL v3",
+        *_named("GPL", "GPLv2", "GPLv3"),
+        "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    ),
+    "ISC": (*_named("ISC"), "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "LGPL": ("Lesser General Public License", "GNU Library General Public License", *_named("LGPL", "LGPLv2", "LGPLv3")),
+    "MIT": (
+        "MIT License",
+        "under MIT",
+        "MIT licensed",
+        "License MIT",
+        "SPDX-License-Identifier: MIT",
+        "Apache-2.0 OR MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    ),
+    "MPL-2.0": ("Mozilla Public License", *_named("MPL")),
+    "Unlicense": (
+        "the Unlicense",
+        "SPDX-License-Identifier: Unlicense",
+        "This is free and unencumbered software released into the public domain",
+    ),
 }
 WINDOW_WORDS = 8
 STEP_WORDS = 4
-# A notice of four words or more shares at least 3 of at most 9 distinct pairs with some window
-# (Jaccard 1/3), so it is missed with probability (2/3)^24, less than one in 10,000.
+# A long notice has all pairs of some window, or nearly all where its wording differs.
 BANDS = 24
 CONTAINED = 0.85
+# Notices with fewer word pairs must match whole. Each window with their last pair is a candidate.
+SHORT_PAIRS = 7
+# Words that may stand between those of a long notice.
+INSERTED_WORDS = 8
 
 
 def word_hashes(text: Column) -> Column:
@@ -85,44 +137,56 @@ def _windows(docs: DataFrame, step: int, reach: int = 0, sought: list[int] | Non
     return each.select(*others, "place", "around", _once(*(b.alias(f"b{k}") for k, b in enumerate(bands))))
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """One row per document and notice in it: doc_id, license, word, containment.
+def _places(around: Column, notice: Column) -> Column:
+    """Where a notice starts among the word pairs of a text, with the share of its pairs found there."""
+    share = lambda i: F.size(F.array_intersect(F.slice(around, i + 1, notice["span"]), notice["own"])) / F.size(F.array_distinct(notice["own"]))
+    starts = F.filter(F.sequence(F.lit(0), F.size(around) - 1), lambda i: F.array_contains(notice["own"], F.get(around, i)))
+    found = F.transform(starts, lambda i: F.struct(notice["id"].alias("id"), i.alias("start"), (i + F.size(notice["own"])).alias("end"), (i + notice["span"]).alias("reach"), share(i).alias("share"), notice["license"].alias("license"), notice["longer"].alias("longer")))
+    return F.filter(found, lambda m: m["share"] >= CONTAINED)
 
-    ``word`` is the place of the first window with the notice, counted in words,
-    and ``containment`` the largest share of the notice's word pairs found there.
-    Of notices that contain one another only the longest is given. Null and
-    empty texts have none; repeated rows give one result. All columns but
-    doc_id and text are ignored.
+
+def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
+    """One row per document and license with a notice in it: doc_id, license, word, containment.
+
+    ``word`` is the place of the first window with a notice, counted in words,
+    and ``containment`` the largest share of a notice's word pairs found there.
+    A notice that is part of a longer one of another license does not count at
+    that place. Null and empty texts have none; repeated rows give one result.
+    All columns but doc_id and text are ignored.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(templates.items()), "license string, notice string").withColumn("hashes", word_hashes(F.col("notice")))
-    values = _windows(known.select("license", "hashes"), 1).collect()
-    pairs = {r.license: r.pairs for r in known.select("license", _pairs(F.col("hashes")).alias("pairs")).collect()}
+    rows = [(k, license, notice) for k, (license, notice) in enumerate((a, n) for a, all in templates.items() for n in all)]
+    known = spark.createDataFrame(rows, "id int, license string, notice string").withColumn("hashes", word_hashes(F.col("notice")))
+    notices = known.select("id", "license", "hashes", _pairs(F.col("hashes")).alias("own")).collect()
+    long = known.where(F.size("hashes") > SHORT_PAIRS).select("license", "hashes")
+    values = _windows(long, 1).collect()
+    last_pairs = sorted({n.own[-1] for n in notices if len(n.own) < SHORT_PAIRS})
 
     read = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-    sought = sorted({r[f"b{k}"] ^ c for r in values for k, c in enumerate(ORDERS) if r[f"b{k}"] is not None})
-    windows = _windows(read, STEP_WORDS, max(map(len, pairs.values())) + 1, sought)
+    sought = sorted({r[f"b{k}"] ^ c for r in values for k, c in enumerate(ORDERS) if r[f"b{k}"] is not None} | set(last_pairs))
+    span = {n.id: len(n.own) + (INSERTED_WORDS if len(n.own) >= SHORT_PAIRS else 0) for n in notices}
+    reach = max(span.values()) + 1
+    windows = _windows(read, STEP_WORDS, reach, sought)
     by_band = [sorted({r[f"b{k}"] for r in values if r[f"b{k}"] is not None}) for k in range(BANDS)]
-    near = windows.where(reduce(Column.__or__, (F.col(f"b{k}").isin(v) for k, v in enumerate(by_band))))
+    first = F.least("place", F.lit(reach))
+    windows = windows.select("doc_id", "place", first.alias("first"), _pairs(F.col("around")).alias("around"), *(f"b{k}" for k in range(BANDS)))
+    named = F.arrays_overlap(F.slice("around", F.col("first") + 1, F.lit(WINDOW_WORDS - 1)), F.lit(last_pairs))
+    near = windows.where(reduce(Column.__or__, (F.col(f"b{k}").isin(v) for k, v in enumerate(by_band)), named))
     # The template list is fixed and short; a candidate is checked against the text around its window.
-    around = near.select("doc_id", "place", _pairs(F.col("around")).alias("around"), F.array(*(f"b{k}" for k in range(BANDS))).alias("bands"))
-    found = []
-    for license, own in pairs.items():
-        own_values = {r[f"b{k}"] for r in values if r.license == license for k in range(BANDS)} - {None}
-        retrieved = F.arrays_overlap("bands", F.lit(sorted(own_values)))
-        share = F.size(F.array_intersect("around", F.lit(own))) / len(set(own))
-        found.append(F.when(retrieved & (share >= CONTAINED), F.struct(F.lit(license).alias("license"), share.alias("share"), F.lit(len(own)).alias("pairs"))))
-    matches = around.select("doc_id", "place", F.explode(F.array_compact(F.array(*found))).alias("m")).groupBy("doc_id", "m.license").agg(
-        F.min("place").alias("word"), F.max("m.share").alias("containment")
-    )
-    inner = [(a, b) for a in pairs for b in pairs if a != b and set(pairs[a]) < set(pairs[b])]
-    names = matches.groupBy("doc_id").agg(F.collect_list(F.struct("license", "word", "containment")).alias("all"))
-    covered = lambda m: reduce(
-        Column.__or__,
-        ((m["license"] == a) & F.exists("all", lambda o: (o["license"] == b) & (F.abs(o["word"] - m["word"]) <= STEP_WORDS)) for a, b in inner),
-        F.lit(False),
+    longer = {n.id: [o.id for o in notices if o.license != n.license and set(n.own) < set(o.own)] for n in notices}
+    listed = [(n.id, n.license, n.own, n.own[-1] if len(n.own) < SHORT_PAIRS else None, span[n.id], longer[n.id]) for n in notices]
+    kind = "id int, license string, own array<long>, last long, span int, longer array<int>"
+    table = F.broadcast(spark.createDataFrame(listed, kind).agg(F.collect_list(F.struct("*")).alias("notices")))
+    there = lambda n: (n["last"].isNull() | F.array_contains("around", n["last"])) & (
+        F.size(F.array_intersect("around", n["own"])) >= CONTAINED * F.size(F.array_distinct(n["own"]))
     )
-    return names.select("doc_id", F.inline(F.filter("all", lambda m: ~covered(m))))
+    placed = F.flatten(F.transform(F.filter("notices", there), lambda n: _places(F.col("around"), n)))
+    found = near.crossJoin(table).select("doc_id", "place", "first", _once(placed.alias("all")))
+    # Longer notices are sought all around, so each place is judged with all that can cover it.
+    covered = lambda m: F.exists("all", lambda o: F.array_contains(m["longer"], o["id"]) & (o["start"] <= m["start"]) & (m["end"] <= o["reach"]))
+    here = lambda m: (m["start"] < F.col("first") + WINDOW_WORDS - 1) & (m["end"] > F.col("first"))
+    matches = found.select("doc_id", "place", F.explode(F.filter("all", lambda m: here(m) & ~covered(m))).alias("m"))
+    return matches.groupBy("doc_id", "m.license").agg(F.min("place").alias("word"), F.max("m.share").alias("containment"))
 
 
 def documents_licenses(spark: SparkSession, folder: str) -> DataFrame:
