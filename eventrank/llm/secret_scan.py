@@ -1,8 +1,9 @@
 """Secrets in documents, with a random forest that removes false findings.
 
-Candidates are long words with digits. Findings whose form settles the matter
-are the labels: keys of a known issuer and values assigned to a name such as
-``password`` on one side, addresses and plain numbers on the other. The forest
+Candidates are long words with digits, all values assigned to a name such as
+``password``, and URLs with a password. Findings whose form settles the matter
+are the labels: keys of a known issuer, URLs with a password and values assigned
+to such a name on one side, addresses and plain numbers on the other. The forest
 learns from them how secrets look and stand in a text, and judges every
 candidate. All steps are built-in expressions and Spark's own learner.
 """
@@ -20,27 +21,47 @@ from eventrank.session import checkpoint
 LEAST_CHARS = 12
 # The forest is fitted on at most this many labelled findings of each kind.
 LEARNED_FINDINGS = 10_000
-SECRET_NAMES = "(?i)(passw|pwd|secret|token|api_?key|access_?key|auth|credential|private)"
+# Not author, authority or secretary, which people write before a colon.
+_NAMES = "(?:passw|pwd|secret(?!ar)|token|api_?key|access_?key|auth(?!or(?:s|ed|ity|ities)?(?![a-z]))|credential|private)"
+SECRET_NAMES = f"(?i){_NAMES}"
+# A value assigned to such a name within a word, up to the next assignment.
+ASSIGNED = (
+    rf"""(?i)["']?(?:[a-z_][a-z0-9_.-]{{0,60}})?{_NAMES}[a-z0-9_.-]{{0,60}}["']?[=:](?!//)"""
+    r"""(?:"[^"]+"|'[^']+'|.+?(?=[&;,}]["']?[a-z_][a-z0-9_.-]{0,60}["']?[=:]|$))"""
+)
+# A URL with user:password@.
+LOGIN = "(?i)^[a-z][a-z0-9+.-]*://[^/@:]*:[^/@]+@"
 ISSUED = "^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$|^AIza[0-9A-Za-z_-]{35}$"
 HARMLESS = r"^[^@]+@[^@]+\.[a-z]+$|^[a-z]+://|^[0-9.,:()+/-]+$"
 FEATURES = ["length", "digit_share", "upper_share", "transitions", "distinct_share", "dictionary", "path", "named", "quoted", "before", "after"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Long words with digits: doc_id, word (place), name, value and the words around."""
+    """Words that may hold a secret: doc_id, word (place), name, value and the words around.
+
+    Values of secret-like names count whatever their length; other words must be long and have a digit.
+    """
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
     long = lambda w: (F.length(w) >= LEAST_CHARS) & w.rlike("[0-9]")
-    # One pass marks the places; only the few marked ones become rows.
-    places = F.filter(F.transform("words", lambda w, i: F.when(long(w), i)), lambda i: i.isNotNull())
+    login = lambda w: w.contains("://") & w.rlike(r"://[^/@:]*:[^/@]+@")
+    # Only the few marked places become rows: the word itself, or the one that follows a name and its sign.
+    itself = lambda w, i: F.when(long(w) | login(w) | (w.rlike(SECRET_NAMES) & w.rlike(ASSIGNED)), i)
+    follows = lambda w, i: F.when(w.rlike(SECRET_NAMES), F.when(w.rlike("[=:]$"), i + 1).when(F.get("words", i + 1).isin("=", ":", ":="), i + 2))
+    places = F.array_distinct(F.filter(F.concat(F.transform("words", itself), F.transform("words", follows)), lambda i: i < F.size("words")))
     found = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), words.alias("words")).select("*", F.explode(places).alias("word"))
-    raw = F.get("words", F.col("word"))
+    # A word such as a connection string can assign several secrets.
+    whole = F.get("words", F.col("word"))
+    pieces = F.regexp_extract_all(whole, F.lit(ASSIGNED), F.lit(0))
+    rest = (F.size(pieces) == 0) | ((long(whole) | login(whole)) & ~F.startswith(whole, F.get(pieces, 0)))
+    found = found.select("*", F.explode(F.concat(pieces, F.when(rest, F.array(whole)).otherwise(F.array().cast("array<string>")))).alias("raw"))
+    raw = F.col("raw")
     near = lambda k: F.coalesce(F.get("words", F.col("word") + k), F.lit(""))
     assigned = F.regexp_extract(raw, r"^[\"']?([A-Za-z_][A-Za-z0-9_.-]*)[\"']?[=:](?!//)", 1)
     name = F.when(assigned != "", assigned).when(near(-1).isin("=", ":", ":="), near(-2)).when(near(-1).rlike("[=:]$"), near(-1)).otherwise("")
     value = F.regexp_replace(F.when(assigned != "", F.regexp_replace(raw, r"^[^=:]*[=:]", "")).otherwise(raw), r"^[\"'(<\[]+|[\"')>\].,;]+$", "")
     parts = F.filter(F.split(F.lower("value"), "[^a-z]+"), lambda p: F.length(p) >= 3)
     return found.select("doc_id", "source", "word", name.alias("name"), value.alias("value"), raw.rlike("[\"']").alias("is_quoted"), near(-1).alias("previous"), near(1).alias("next"), "words").where(
-        F.length("value") >= LEAST_CHARS
+        (F.length("value") >= LEAST_CHARS) | ((F.col("value") != "") & F.col("name").rlike(SECRET_NAMES)) | F.col("value").rlike(LOGIN)
     ).withColumn("in_text", F.size(F.array_intersect(parts, F.transform("words", F.lower))) / F.greatest(F.size(F.array_distinct(parts)), F.lit(1))).drop("words")
 
 
@@ -63,7 +84,7 @@ def features(found: DataFrame) -> DataFrame:
             "distinct_share": F.size(chars) / F.length("value"),
             "dictionary": F.col("in_text").cast("double"),
             "path": (F.length(F.regexp_replace(F.concat("source", "value"), r"[^/\\.]", ""))).cast("double"),
-            "named": F.col("name").rlike(SECRET_NAMES).cast("double"),
+            "named": (F.col("name").rlike(SECRET_NAMES) | F.col("value").rlike(LOGIN)).cast("double"),
             "quoted": F.col("is_quoted").cast("double"),
             "before": F.length("previous").cast("double"),
             "after": F.length("next").cast("double"),
@@ -73,8 +94,12 @@ def features(found: DataFrame) -> DataFrame:
 
 def label(found: DataFrame) -> DataFrame:
     """Add ``label``: 1 for certain secrets, 0 for certain false findings, else null."""
-    secret = F.col("value").rlike(ISSUED) | (F.col("name").rlike(SECRET_NAMES) & ~F.col("value").rlike(HARMLESS))
-    return found.withColumn("label", F.when(secret, 1.0).when(F.col("value").rlike(HARMLESS), 0.0))
+    value, login = F.col("value"), F.col("value").rlike(LOGIN)
+    harmless = value.rlike(HARMLESS) & ~login
+    # A short word without digits after such a name may be plain prose, so it is left to the forest.
+    telling = (F.length(value) >= LEAST_CHARS) | value.rlike("[0-9]")
+    secret = value.rlike(ISSUED) | login | (F.col("name").rlike(SECRET_NAMES) & telling & ~harmless)
+    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
