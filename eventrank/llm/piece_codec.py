@@ -32,7 +32,7 @@ from eventrank.llm.words import in_slices
 _SPACE = "▁"  # how the vocabulary writes a space
 _PARTS = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 # A worker remembers at most this many parts and tested pairs, and no part longer than this.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 REMEMBERED_CHARS = 48
 
 
@@ -84,9 +84,10 @@ class PieceCodec:
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (len(piece), self.ids[piece]))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.pieces = pieces
+        self.fits: dict[int, bool] = {}  # by both ids in one number
         self.parts = _Parts(self._encode_part)
         # What each id stands for in a decoded text, as bytes.
         self.content = ["" if vocabulary.is_control(k) else p.replace(_SPACE, " ") for k, p in enumerate(pieces)]
@@ -108,33 +109,36 @@ class PieceCodec:
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
         return pieces
 
-    def _fit(self, left: str, right: str) -> bool:
+    def _test(self, pair: int) -> bool:
         """Whether two tokens stay as they are side by side."""
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= REMEMBERED:
-                self.fits.clear()
-            known = self.fits[left, right] = self.merged(left + right) == [left, right]
-        return known
+        left, right = (self.pieces[k] for k in divmod(pair, len(self.pieces)))
+        if len(self.fits) >= REMEMBERED:
+            self.fits.clear()
+        fit = self.fits[pair] = self.merged(left + right) == [left, right]
+        return fit
 
     def _encode_part(self, part: str) -> list[int]:
-        last: list[str | None] = [None] * len(part)  # the last token of each beginning
-        for at, piece in self.automaton.iter(part):
-            if last[at] is None:
-                before = at - len(piece)
-                # A character outside the vocabulary joins nothing, so anything may follow it.
-                if before < 0 or last[before] is None or self._fit(last[before], piece):
-                    last[at] = piece
+        size, fits = len(self.pieces), self.fits
+        last = [-1] * (len(part) + 1)  # the last token of each beginning, by its length; -1 where its last character has no piece
+        lengths = [1] * (len(part) + 1)
+        for at, (length, piece) in self.automaton.iter(part):
+            if last[at + 1] < 0:
+                before = last[at + 1 - length]
+                # Nothing joins the start or a character without a piece, so any token may follow those.
+                if before >= 0:
+                    pair = before * size + piece
+                    fit = fits.get(pair)
+                    if not (self._test(pair) if fit is None else fit):
+                        continue
+                last[at + 1], lengths[at + 1] = piece, length
         backwards: list[int] = []
-        at = len(part) - 1
-        while at >= 0:
-            piece = last[at]
-            if piece is None:
-                backwards.extend(self.bytes[b] for b in reversed(part[at].encode()))
-                at -= 1
+        at = len(part)
+        while at > 0:
+            if last[at] >= 0:
+                backwards.append(last[at])
             else:
-                backwards.append(self.ids[piece])
-                at -= len(piece)
+                backwards.extend(self.bytes[b] for b in reversed(part[at - 1].encode()))
+            at -= lengths[at]
         return backwards[::-1]
 
     def encode(self, text: str) -> list[int]:
