@@ -8,8 +8,9 @@ right one is the piece that can stand beside the last token of what precedes
 it, which is so when merging the two together gives the same two again. Ids are
 then read off backwards. Time and memory grow with the text's length alone.
 
-No piece holds a space after another character, so texts fall into parts at
-spaces, and a worker remembers the ids of short parts it has met.
+No piece holds a space after another character, nor a comma or the like after a
+letter, so texts fall into parts there, mostly single words, and a worker
+remembers the ids of short parts it has met.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from eventrank.llm.words import in_slices
 
 _SPACE = "▁"  # how the vocabulary writes a space
-_PARTS = re.compile(f"{_SPACE}+[^{_SPACE}]*")
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A worker remembers at most this many parts and tested pairs, and no part longer than this.
 REMEMBERED = 400_000
 REMEMBERED_CHARS = 48
@@ -86,6 +87,17 @@ class PieceCodec:
             if self.merged(piece) == [piece]:
                 self.automaton.add_word(piece, (len(piece), self.ids[piece]))
         self.automaton.make_automaton()
+        # No piece leads from these characters to any other, so a text may be parted after each run of them.
+        letters, found = set(), set(_LETTERS)
+        after: dict[str, set[str]] = {}
+        for piece in self.ids:
+            for a, b in zip(piece, piece[1:]):
+                after.setdefault(a, set()).add(b)
+        while found:
+            letters |= found
+            found = set().union(*(after.get(a, ()) for a in found)) - letters
+        word = "".join(map(re.escape, sorted(letters)))
+        self.split = re.compile(f"{_SPACE}*[^{_SPACE}{word}]*[{word}]*").findall
         self.pieces = pieces
         self.fits: dict[int, bool] = {}  # by both ids in one number
         self.parts = _Parts(self._encode_part)
@@ -145,8 +157,7 @@ class PieceCodec:
         """Ids of a whole text, without begin or end ids."""
         if not text:
             return []
-        parts = _PARTS.findall(_SPACE + text.replace(" ", _SPACE))
-        return list(chain.from_iterable(map(self.parts.__getitem__, parts)))
+        return list(chain.from_iterable(map(self.parts.__getitem__, self.split(_SPACE + text.replace(" ", _SPACE)))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the space put before it.
@@ -167,6 +178,17 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _coded(own: PieceCodec, texts: pa.Array, end: bool) -> pa.Array:
+    closing = [own.end] if end else []
+    coded = [np.array(own.encode(t.as_py() or "") + closing, np.int32) for t in texts]
+    offsets = np.cumsum([0, *map(len, coded)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(coded) if coded else np.zeros(0, np.int32))
+
+
+def _decoded(own: PieceCodec, ids: pa.Array) -> pa.Array:
+    return pa.array((own.decode(row.values.to_numpy().tolist()) for row in ids), pa.string(), size=len(ids))
+
+
 def encode(docs: DataFrame, model: bytes, *, end: bool = True) -> DataFrame:
     """One row per document: doc_id, ids, the ids of its whole text.
 
@@ -174,30 +196,29 @@ def encode(docs: DataFrame, model: bytes, *, end: bool = True) -> DataFrame:
     job. ``end`` adds the model's end id to each text. Null counts as empty; names
     of special tokens inside a text are ordinary text; repeated rows are repeated.
     """
-
-    @F.arrow_udf("array<int>")
-    @in_slices
-    def ids(texts: pa.Array) -> pa.Array:
-        own = codec(model)
-        closing = [own.end] if end else []
-        coded = [np.array(own.encode(t or "") + closing, np.int32) for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, coded)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(coded) if coded else np.zeros(0, np.int32))
-
-    # As the output of a generator, the ids are not computed again for each column made from them.
-    return docs.select("doc_id", F.explode(F.array(ids("text"))).alias("ids"))
+    ids = F.arrow_udf(in_slices(lambda texts: _coded(codec(model), texts, end)), "array<int>")
+    return docs.select("doc_id", ids("text").alias("ids"))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``text``, the decoded form of ``ids``; begin and end ids stand for nothing."""
 
-    @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        return pa.array([codec(model).decode(row.as_py()) for row in ids], pa.string())
-
+    text = F.arrow_udf(lambda ids: _decoded(codec(model), ids), "string")
     return encoded.withColumn("text", text("ids"))
 
 
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: doc_id, ids, text (the decoded one)."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _coded(codec(model), texts, True)
+        return pa.StructArray.from_arrays([ids, _decoded(codec(model), ids)], ["ids", "text"])
+
+    # As the output of a generator, the result is not computed again for each column made from it.
+    coded = F.arrow_udf(in_slices(both), "struct<ids:array<int>,text:string>")("text")
+    return docs.select("doc_id", F.inline(F.array(coded)))
+
+
 def documents_round_trip(spark: SparkSession, folder: str, model_file: str = "piece_bpe_32k.model") -> DataFrame:
     """Encode and decode each document: doc_id, n_tokens, ids_sha256, decoded_sha256.
 
@@ -206,7 +227,7 @@ def documents_round_trip(spark: SparkSession, folder: str, model_file: str = "pi
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], model_file), "rb") as f:
         model = f.read()
-    coded = decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), model), model)
+    coded = round_trip(spark.read.parquet(f"{folder}/documents.parquet"), model)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

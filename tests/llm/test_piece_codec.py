@@ -35,6 +35,7 @@ def texts(library) -> list[str | None]:
 def test_ids_and_texts_equal_the_library(spark, model, library, texts):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' ids").repartition(4)
     rows = piece_codec.decode(piece_codec.encode(table, model), model).collect()
+    assert sorted(rows) == sorted(piece_codec.round_trip(table, model).collect())
     assert len(rows) == len(texts)
     for r in rows:
         ids = library.encode(texts[r.doc_id] or "") + [library.eos_id()]
