@@ -27,6 +27,7 @@ from eventrank.session import checkpoint
 NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LEAST_CHARS = 6
+UNTOUCHED = LEAST_CHARS // 2
 LEAST_COUNT = 5
 # A word is a variant of a similar one that occurs at least this many times as often.
 FORM_RATIO = 5
@@ -77,6 +78,15 @@ def build_trie(words: list[tuple]) -> dict:
     return trie
 
 
+def _verified(some: list[tuple], others: list[tuple]) -> Iterator[tuple[tuple, tuple]]:
+    for x in some:
+        # One edit leaves either the beginning or the end of a word as it was.
+        head, tail = x[0][:UNTOUCHED], x[0][-UNTOUCHED:]
+        for y in others:
+            if (y[0].startswith(head) or y[0].endswith(tail)) and one_edit_apart(x[0], y[0]):
+                yield x, y
+
+
 def similar_entries(a: dict, b: dict, surplus: int = 1, deficit: int = 1, level: int = 1) -> Iterator[tuple[tuple, tuple]]:
     """Entries of two tries whose words are one edit apart.
 
@@ -88,7 +98,7 @@ def similar_entries(a: dict, b: dict, surplus: int = 1, deficit: int = 1, level:
                 if level < GROUPS:
                     yield from similar_entries(child, b[other], more, less, level + 1)
                 else:
-                    yield from ((x, y) for x in child for y in b[other] if one_edit_apart(x[0], y[0]))
+                    yield from _verified(child, b[other])
 
 
 def _near_pairs(block: pa.Table) -> pa.Table:
@@ -102,7 +112,7 @@ def _near_pairs(block: pa.Table) -> pa.Table:
 
 
 def near_words(counts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Each two words that are one edit apart, once: a, a_n, b, b_n."""
+    """Each two words that are one edit apart, once: a, a_n, b, b_n. Words must have six letters or more."""
     homes = counts.select("word", "n", _home(F.col("word")).alias("own"))
     moves = F.array(*(F.array(*(F.lit(d) for d in v)) for v in VISITS))
     asking = homes.select("word", "n", F.posexplode(moves).alias("visit", "move"), "own")
@@ -140,7 +150,8 @@ def group_variants(counts: DataFrame) -> DataFrame:
     ``n_near`` is the number of words one edit apart. ``form`` is the most common
     of them (of equals, the first in code-point order) if it occurs at least five
     times as often as the word itself, else null; ``root`` is where forms lead in
-    the end, the word itself if nowhere. Words must be distinct and not null.
+    the end, the word itself if nowhere. Words must be distinct, not null and
+    of at least six letters.
     """
     counts = checkpoint(counts.select("word", F.col("n").cast("long").alias("n")))
     pairs = near_words(counts)

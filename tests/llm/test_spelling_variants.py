@@ -17,7 +17,7 @@ def distance_is_one(a: str, b: str) -> bool:
 @pytest.fixture(scope="module")
 def words() -> dict[str, int]:
     rng = random.Random(8)
-    return {"".join(rng.choice("abcéz") for _ in range(rng.randrange(4, 7))): rng.choice([5, 6, 25, 30, 150, 700]) for _ in range(700)}
+    return {"".join(rng.choice("abé") for _ in range(rng.randrange(6, 9))): rng.choice([5, 6, 25, 30, 150, 700]) for _ in range(700)}
 
 
 @pytest.mark.parametrize("block", [spelling.BLOCK_WORDS, 20])
