@@ -10,22 +10,15 @@ sum over ``v``,
   outgoing edges is lost, nothing is normalised, and ``n <= 0`` rounds
   return round 0.
 
-Execution plan. The transition table ``(src, dst, share)`` is built once,
-hash-partitioned on ``src`` and checkpointed. Every round joins it with the
-current rank vector, multiplies, and sums the contributions per target with
-map-side partial aggregation, so a hub target costs one row per task, not
-one per edge. The rank vector comes out of that aggregation already
-hash-partitioned on the vertex, which is the join key of the next round:
-the join of the two co-partitioned sides needs no exchange, and the edge
-table never moves after it is built. The only shuffle per round carries
-the partial sums.
-
-A source with more than ``rows_per_salt`` targets would put all its edges
-in one task. Such sources are found exactly when the graph is prepared;
-if there are any, their edges are spread over several salt values and the
-table is partitioned on ``(src, salt)`` instead, and each round replicates
-the few hot rank rows to match (one shuffle of the rank vector, which is
-far smaller than the edge table).
+Execution plan. The edge table ``(src, dst, weight)`` is partitioned on its
+source once (see :mod:`eventrank.operators.placed`). In every round each vertex
+divides its rank by its outgoing weight, the edges multiply that share by their
+own weight, and the contributions are summed per target with map-side partial
+aggregation, so a hub target costs one row per task, not one per edge. The rank
+vector comes out of that aggregation partitioned on the vertex, as the next
+join needs it, so the edge table never moves; the only shuffle per round carries
+the partial sums. The edges of a source with very many targets are spread over
+several tasks before they are moved for the first time.
 
 Each round's state is written to the session's reliable checkpoint folder,
 which cuts the lineage and lets a lost executor be replaced without
@@ -34,7 +27,6 @@ recomputing earlier rounds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Iterator
 
 from pyspark.sql import DataFrame
@@ -42,14 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from eventrank.operators.graph import transition_table
-from eventrank.operators.sizing import DEFAULT_BROADCAST_ROWS
+from eventrank.operators.placed import PlacedEdges, place_edges
 from eventrank.session import checkpoint
 
 DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
-# Targets per salt value of a hot source in the shuffled plan.
-DEFAULT_ROWS_PER_SALT = 1_000_000
 
 STATE_SCHEMA = T.StructType(
     [
@@ -60,94 +49,27 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-@dataclass(frozen=True)
-class RankGraph:
-    """A materialised, partitioned transition table and its join plan."""
+def prepare_graph(weights: DataFrame, **plan_options) -> PlacedEdges:
+    """Place the edges ``(src, dst, weight)`` for the rounds; for the options see :func:`place_edges`."""
+    return place_edges(weights.select("src", "dst", "weight"), weight="weight", **plan_options)
 
-    transitions: DataFrame  # src, dst, share[, salt]
-    partitions: int
-    hot_sources: DataFrame | None  # src, salts; None when no source is split
 
-    @property
-    def salted(self) -> bool:
-        return self.hot_sources is not None
-
-
-def prepare_graph(
-    weights: DataFrame,
-    *,
-    partitions: int | None = None,
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
-    broadcast_rows: int | None = None,
-) -> RankGraph:
-    """Build the transition table from ``(src, dst, weight)`` and plan the rounds.
-
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``, so the
-    aggregation of each round produces the partitioning the next join needs.
-    """
-    spark = weights.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    table = transition_table(weights).select("src", "dst", "share")
-    transitions = checkpoint(table.repartition(parts, "src"), keep_partitioning=True)
-
-    # Sources with more targets than one task should hold. The table is
-    # already partitioned on src, so the per-source counts need no shuffle;
-    # the hot list is only built when the largest count exceeds the limit.
-    per_source = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("targets"))
-    widest = per_source.agg(F.max("targets").alias("m")).first().m
-    if widest is None or widest <= rows_per_salt:
-        return RankGraph(transitions, parts, None)
-    hot = checkpoint(
-        per_source.where(F.col("targets") > rows_per_salt).select(
-            "src", F.ceil(F.col("targets") / F.lit(rows_per_salt)).cast("int").alias("salts")
-        )
-    )
-    hot_rows = hot.count()
-
-    # The hot list has an exact row count, so it is broadcast only under the limit.
-    hot_side = F.broadcast(hot) if hot_rows <= limit else hot
-    salted = transitions.join(hot_side, "src", "left").select(
-        "src",
-        "dst",
-        "share",
-        F.when(F.col("salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")))
-        .cast("int")
-        .alias("salt"),
-    )
-    salted = checkpoint(salted.repartition(parts, "src", "salt"), keep_partitioning=True)
-    return RankGraph(salted, parts, hot_side)
-
-
-def initial_ranks(graph: RankGraph) -> DataFrame:
+def initial_ranks(graph: PlacedEdges) -> DataFrame:
     """Round 0: rank 1.0 for every vertex with an outgoing edge; no inflow."""
-    return graph.transitions.select(F.col("src").alias("vertex")).distinct().select(
-        "vertex", F.lit(None).cast("double").alias("inflow"), F.lit(1.0).alias("rank")
+    return graph.sources.select(
+        F.col("src").alias("vertex"), F.lit(None).cast("double").alias("inflow"), F.lit(1.0).alias("rank")
     )
 
 
-def advance(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+def advance(graph: PlacedEdges, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One round: ``(vertex, rank)`` of round k to ``(vertex, inflow, rank)`` of k+1."""
     base = round(1.0 - damping, 15)
-    current = ranks.select(F.col("vertex").alias("src"), "rank")
-    if graph.salted:
-        replicated = current.join(graph.hot_sources, "src", "left").select(
-            "src",
-            "rank",
-            F.explode(
-                F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - F.lit(1))
-            ).alias("salt"),
-        )
-        keys = ["src", "salt"]
-        current = replicated.repartition(graph.partitions, *keys)
-    else:
-        keys = ["src"]
-    # A hash join built on the rank side; both sides share the partitioning
-    # on the key, so no exchange is planned for the edge table.
-    joined = graph.transitions.join(current.hint("shuffle_hash"), keys)
+    sources = graph.sources.select("src", "total").hint("shuffle_hash")
+    shares = ranks.select(F.col("vertex").alias("src"), "rank").join(sources, "src")
+    shares = shares.select("src", (F.col("rank") / F.col("total")).alias("share"))
     inflow = (
-        joined.select("dst", (F.col("rank") * F.col("share")).alias("c"))
+        graph.with_values(shares)
+        .select("dst", (F.col("share") * F.col("weight")).alias("c"))
         .groupBy("dst")
         .agg(F.sum("c").alias("inflow"))
     )
@@ -159,7 +81,7 @@ def advance(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> Dat
 
 
 def iterate_ranks(
-    graph: RankGraph,
+    graph: PlacedEdges,
     iterations: int = DEFAULT_ITERATIONS,
     damping: float = DAMPING,
     *,

@@ -33,9 +33,9 @@ def _edges(
     return sinks.accepted_rows(parsed, quarantine, on_malformed)
 
 
-def read_edge_list(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+def read_edge_list(spark: SparkSession, folder: str, quarantine: str | None = None, table: str = LINKS) -> DataFrame:
     """``(file_name, line_no, src, dst)`` for every line with two or more pieces."""
-    return _edges(spark, folder, quarantine=quarantine)
+    return _edges(spark, folder, quarantine=quarantine, table=table)
 
 
 def distinct_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ import re
 
 import pytest
 
-from eventrank.operators import graph, ranking, stats
-from eventrank.plans import event_jobs, reports
+from eventrank.operators import graph, placed, ranking, stats
+from eventrank.plans import edge_jobs, event_jobs, reports
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,17 @@ def test_salted_round_leaves_the_edge_table_in_place(spark, capsys):
     text = plan_text(ranking.advance(g, state), capsys)
     # One exchange replicates the rank vector to the salted keys, one carries partial sums.
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
+
+
+def test_a_wide_source_is_spread_before_its_edges_move(spark, folder, capsys):
+    edges = edge_jobs.read_edge_list(spark, folder, table=edge_jobs.HUB_LINKS)
+    weights = graph.edge_weights(graph.drop_self_loops(edges))
+    g = placed.place_edges(weights, weight="weight", partitions=8, rows_per_salt=20)
+    hub = g.wide.orderBy("salts", ascending=False).first()
+    assert hub.src == "500" and hub.salts > 2
+    moved = re.findall(r"Arguments: (hashpartitioning\([^)]*\))", plan_text(placed.spread_edges(weights, g.wide, 8), capsys))
+    names = [re.findall(r"[a-z]+(?=#)", m) for m in moved]
+    assert sorted(names) == [["src", "dst"], ["src", "salt"]]
+    # The hub's edges lie in several partitions.
+    places = g.edges.where("src = '500'").selectExpr("spark_partition_id() p").distinct().count()
+    assert places > 1
