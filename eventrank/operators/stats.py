@@ -9,6 +9,8 @@ statistics roll up from it, so a report reads its input once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +152,15 @@ def export_day(added_at: str = "added_at") -> Column:
     return F.to_date(F.col(added_at))
 
 
+def exported_from_to(first: dt.date, last: dt.date, added_at: str = "added_at") -> Column:
+    """Whether a record was exported from one day to another.
+
+    A plain comparison of the timestamp, which a Parquet scan can use to skip row groups.
+    """
+    at = lambda day: F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (F.col(added_at) >= at(first)) & (F.col(added_at) < at(last + dt.timedelta(days=1)))
+
+
 def monthly_relations(events: DataFrame) -> DataFrame:
     """Events of each ordered actor pair by the month in which they happened.
 

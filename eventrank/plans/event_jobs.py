@@ -81,7 +81,8 @@ def report_for_date_range(
 ) -> DataFrame:
     """The influence report over the events exported on the given days only."""
     wanted = REPORT_DAYS if days is None else days
-    events = _events(spark, folder).where(stats.export_day().isin(wanted))
+    events = _events(spark, folder).where(stats.exported_from_to(min(wanted), max(wanted)))
+    events = events.where(stats.export_day().isin(wanted))
     return reports.influence_report(stats.pair_summary(events), iterations)
 
 
@@ -258,7 +259,8 @@ def weekly_rank_change(
     iterations: int = 10,
 ) -> DataFrame:
     """Ranks of two export periods side by side and their change (b - a)."""
-    events = _events(spark, folder)
+    periods = period_a + period_b
+    events = _events(spark, folder).where(stats.exported_from_to(min(periods), max(periods)))
     day = stats.export_day()
     keep = is_present("actor1_country") & is_present("actor2_country") & (
         F.col("actor1_country") != F.col("actor2_country")
@@ -304,7 +306,8 @@ def merge_daily_actor_stats(events: DataFrame, days: list[dt.date], table: str)
     is replaced too; :func:`read_daily_actor_stats` leaves the markers out.
     """
     day = stats.export_day()
-    counts = stats.daily_actor_counts(events.where(day.isin(days)), day)
+    exported = events.where(stats.exported_from_to(min(days), max(days)) & day.isin(days))
+    counts = stats.daily_actor_counts(exported, day)
     out = counts.select(
         F.col("_day").alias("export_day"),
         "actor",

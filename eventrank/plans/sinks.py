@@ -159,9 +159,17 @@ def accepted_rows(parsed: Parsed, quarantine: str | None = None, on_malformed: s
 
     The table keeps each line's file name, number, text and reason. Without a
     path it lies in a fresh ``quarantine-`` folder under the shared checkpoint
-    folder. The modes ``fail`` and ``drop`` write none.
+    folder. The input is read once: its few parsed columns are written there too,
+    apart from the rejected lines, and the result reads them back. The modes
+    ``fail`` and ``drop`` write nothing.
     """
-    if on_malformed == "quarantine":
-        path = quarantine or fresh_dir(parsed.rows.sparkSession, "quarantine")
-        parsed.rejected.write.mode("errorifexists").parquet(path)
-    return parsed.rows
+    if on_malformed != "quarantine":
+        return parsed.rows
+    spark = parsed.rows.sparkSession
+    folder = fresh_dir(spark, "parsed-lines")
+    every = parsed.together.withColumn("accepted", F.col("reason").isNull())
+    every.write.partitionBy("accepted").parquet(folder)
+    written = spark.read.schema(every.schema).parquet(folder)
+    rejected = written.where("not accepted").select("file_name", "line_no", "line", "reason")
+    rejected.write.mode("errorifexists").parquet(quarantine or fresh_dir(spark, "quarantine"))
+    return written.where("accepted").select(*parsed.rows.columns)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import yyyymmdd_to_date
@@ -29,12 +30,12 @@ def requested_days(ranges) -> list[dt.date]:
     return sorted(days)
 
 
-def export_date_of(file_name) -> F.Column:
+def export_date_of(file_name) -> Column:
     """The export date written at the start of a tab file's name (yyyyMMdd)."""
     return yyyymmdd_to_date(F.substring(file_name, 1, 8))
 
 
-def export_date_of_any(file_name) -> F.Column:
+def export_date_of_any(file_name) -> Column:
     """Export date of either layout: ``yyyyMMdd...`` or ``events-yyyyMMdd-...``."""
     return yyyymmdd_to_date(F.regexp_extract(file_name, r"^(?:events-)?([0-9]{8})", 1))
 
@@ -49,6 +50,18 @@ def dated_tab_lines(export_lines: DataFrame, file_pattern: str = TAB_FILES) -> D
     )
 
 
+def named_for(file_name, ranges) -> Column:
+    """Whether a tab file's name begins with a day of one of the ranges.
+
+    A plain comparison of the name, which a Parquet scan can use to skip row groups.
+    """
+    within = [
+        (F.col(file_name) >= f"{first:%Y%m%d}") & (F.col(file_name) < f"{last + dt.timedelta(days=1):%Y%m%d}")
+        for first, last in ranges
+    ]
+    return reduce(Column.__or__, within, F.lit(False))
+
+
 def check_days_present(dated_lines: DataFrame, days: list[dt.date]) -> None:
     """Raise unless every requested day has at least one line.
 
@@ -80,6 +93,6 @@ def union_daily_exports(
     before anything is returned.
     """
     days = requested_days(ranges)
-    dated = dated_tab_lines(export_lines, file_pattern)
+    dated = dated_tab_lines(export_lines.where(named_for("file_name", ranges)), file_pattern)
     check_days_present(dated, days)
     return dated.where(F.col("export_date").isin(days))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import field, split_whitespace
-from eventrank.sources.malformed import Parsed, check_mode, keep_valid, with_computed
+from eventrank.sources.malformed import Parsed, check_mode, parsed_lines, with_computed
 
 
 def read_edge_list(link_lines: DataFrame, *, on_malformed: str = "quarantine") -> Parsed:
@@ -25,13 +25,5 @@ def read_edge_list(link_lines: DataFrame, *, on_malformed: str = "quarantine") -
     with_reason = split.withColumn(
         "reason", F.when(F.size("_pieces") < 2, F.lit("too_few_pieces"))
     )
-    rows = keep_valid(with_reason, F.col("reason"), on_malformed, "edge line").select(
-        "file_name",
-        "line_no",
-        field("_pieces", 0).alias("src"),
-        field("_pieces", 1).alias("dst"),
-    )
-    rejected = with_reason.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
-    return Parsed(rows, rejected)
+    columns = ["file_name", "line_no", field("_pieces", 0).alias("src"), field("_pieces", 1).alias("dst")]
+    return parsed_lines(with_reason, columns, on_malformed, "edge line")

@@ -24,6 +24,23 @@ class Parsed(NamedTuple):
 
     rows: DataFrame
     rejected: DataFrame
+    # Every line with its parsed columns, and with ``line`` and ``reason`` where it is rejected,
+    # for jobs that need both results from one pass over the input.
+    together: DataFrame
+
+
+def parsed_lines(checked: DataFrame, columns: list[Column | str], mode: str, what: str) -> Parsed:
+    """The result of a read from its lines with their ``reason``, null on a valid line.
+
+    ``columns`` select what a valid line holds, ``file_name`` and ``line_no`` among them.
+    """
+    reason = F.col("reason")
+    bad_line = F.when(reason.isNotNull(), F.col("line")).alias("line")
+    return Parsed(
+        keep_valid(checked, reason, mode, what).select(*columns),
+        checked.where(reason.isNotNull()).select("file_name", "line_no", "line", "reason"),
+        checked.select(*columns, bad_line, "reason"),
+    )
 
 
 def check_mode(mode: str) -> str:

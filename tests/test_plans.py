@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -9,6 +10,7 @@ import pytest
 
 from eventrank.operators import graph, placed, ranking, stats
 from eventrank.plans import edge_jobs, event_jobs, reports
+from eventrank.sources import daily
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,14 @@ def test_salted_round_leaves_the_edge_table_in_place(spark, capsys):
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
 
 
+def test_day_filters_reach_the_scan(spark, folder, capsys):
+    days = (dt.date(2016, 11, 1), dt.date(2016, 11, 2))
+    merged = daily.union_daily_exports(spark.read.parquet(f"{folder}/export_lines.parquet"), [days])
+    assert "GreaterThanOrEqual(file_name,20161101), LessThan(file_name,20161103)" in plan_text(merged, capsys)
+    events = spark.read.parquet(f"{folder}/event_records.parquet").where(stats.exported_from_to(*days))
+    assert "GreaterThanOrEqual(added_at,2016-11-01T00:00), LessThan(added_at,2016-11-03T00:00)" in plan_text(events, capsys)
+
+
 def test_a_wide_source_is_spread_before_its_edges_move(spark, folder, capsys):
     edges = edge_jobs.read_edge_list(spark, folder, table=edge_jobs.HUB_LINKS)
     weights = graph.edge_weights(graph.drop_self_loops(edges))
