@@ -8,6 +8,8 @@ row per distinct pair instead of one per event.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,18 @@ ACTOR2 = "actor2_country"
 
 
 def interaction_edges(
-    events: DataFrame, src: str = ACTOR1, dst: str = ACTOR2, *, keep_self_loops: bool = False
+    events: DataFrame, src: str = ACTOR1, dst: str = ACTOR2, *, keep_self_loops: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One ``(src, dst)`` row per event with both ends present.
 
     Null and ``''`` both mean missing; codes are compared exactly, so case
-    and spaces matter. Self-loops are dropped unless ``keep_self_loops``.
+    and spaces matter. Self-loops are dropped unless ``keep_self_loops``. Columns
+    named in ``keep`` stay beside the ends.
     """
     cond = is_present(src) & is_present(dst)
     if not keep_self_loops:
         cond = cond & (F.col(src) != F.col(dst))
-    return events.where(cond).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    return events.where(cond).select(F.col(src).alias("src"), F.col(dst).alias("dst"), *keep)
 
 
 def drop_self_loops(edges: DataFrame) -> DataFrame:

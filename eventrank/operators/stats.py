@@ -199,3 +199,29 @@ def surges(events: DataFrame, factor: float = 2.0, minimum: int = 5, days: int =
         .where(F.datediff("export_day", F.lit(first).cast("date")) >= days)
         .select("actor", "export_day", "events", "baseline")
     )
+
+
+def responses(events: DataFrame, days: int = 14) -> DataFrame:
+    """How often and how soon an actor's hostile acts are answered in kind.
+
+    A hostile act (quad class 3 or 4) of one actor against another is answered if
+    the other commits one against the first on a later day, at most ``days`` days
+    after. Columns: actor1, actor2, acts, answered, avg_delay (days to the earliest
+    answer, null if none). Repeated deliveries of an event must be removed before.
+
+    Acts are counted per day first, so two actors share a window of at most as many
+    rows as there are days, however many acts they commit.
+    """
+    hostile = events.where(F.col("quad_class").isin(3, 4) & is_present(ACTOR1) & is_present(ACTOR2) & (F.col(ACTOR1) != F.col(ACTOR2)))
+    daily = hostile.groupBy(F.col(ACTOR1).alias("actor1"), F.col(ACTOR2).alias("actor2"), F.unix_date("event_day").alias("day")).agg(F.count(F.lit(1)).alias("acts"))
+    after = Window.partitionBy(F.least("actor1", "actor2"), F.greatest("actor1", "actor2")).orderBy("day").rangeBetween(1, days)
+    forward = F.col("actor1") < F.col("actor2")
+    first = lambda way: F.min(F.when(way, F.col("day"))).over(after)
+    delay = F.when(forward, first(~forward)).otherwise(first(forward)) - F.col("day")
+    answered = F.sum(F.when(F.col("delay").isNotNull(), F.col("acts")).otherwise(0))
+    return (
+        daily.withColumn("delay", delay)
+        .groupBy("actor1", "actor2")
+        .agg(F.sum("acts").alias("acts"), answered.alias("answered"), F.sum(F.col("delay") * F.col("acts")).alias("waited"))
+        .select("actor1", "actor2", "acts", "answered", F.when(F.col("answered") > 0, F.col("waited") / F.col("answered")).alias("avg_delay"))
+    )

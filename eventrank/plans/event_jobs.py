@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import is_present, url_host
-from eventrank.operators import approx, graph, grouped, learning, quality, ranking, stats
+from eventrank.operators import approx, graph, grouped, learning, origins, quality, ranking, stats, url_review
 from eventrank.plans import reports, sinks
 from eventrank.session import checkpoint, fresh_dir
 from eventrank.sources.tables import read_table
@@ -384,6 +384,17 @@ def render_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.render_result_lines(actor_full_report(spark, folder))
 
 
+def conflict_responses(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """How often and how soon each country answers another country's hostile acts in kind."""
+    return stats.responses(quality.deduplicate_events(_events(spark, folder)), days)
+
+
+def influence_by_origin(spark: SparkSession, folder: str, countries: list[str] | None = None) -> DataFrame:
+    """Where the influence of each country, or of the chosen ones, ends up."""
+    chosen = None if countries is None else spark.createDataFrame([(c,) for c in countries], "origin string")
+    return origins.influence_by_origin(country_weights(_events(spark, folder)), chosen)
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 
@@ -422,6 +433,11 @@ def high_attention_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learning.high_attention_scores(_events(spark, folder))
 
 
+def labelled_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Score article URLs reviewed after 15 November 2016 for being unwanted and for leaking a credential."""
+    return url_review.score_reviewed_urls(read_table(spark, folder, "labelled_urls"))
+
+
 def mention_volume_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predict ln(1 + mentions) of events exported from 16 November 2016."""
     return learning.mention_volume_predictions(_events(spark, folder))

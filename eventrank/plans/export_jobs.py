@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import is_present
-from eventrank.operators import graph, quality, ranking, stats
+from eventrank.operators import graph, grouped, quality, ranking, stats
 from eventrank.plans import reports, sinks
 from eventrank.session import checkpoint, fresh_dir
 from eventrank.sources import daily, events, lines
+from eventrank.sources.malformed import Parsed
 from eventrank.sources.tables import read_table
 
 LINES = "export_lines"
@@ -113,6 +114,15 @@ def actor_activity_report(
     return report
 
 
+def _write_influence_report(
+    parsed: Parsed, iterations: int, output: str | None, on_malformed: str, quarantine: str | None
+) -> DataFrame:
+    rows = sinks.accepted_rows(parsed, quarantine, on_malformed)
+    report = checkpoint(reports.influence_report(_pairs(rows), iterations))
+    sinks.sink_single_text(report, output or fresh_dir(rows.sparkSession, "influence-report"))
+    return report
+
+
 def actor_influence_report(
     spark: SparkSession,
     folder: str,
@@ -134,10 +144,41 @@ def actor_influence_report(
         require_mentions=True,
         on_malformed=on_malformed,
     )
-    rows = sinks.accepted_rows(parsed, quarantine, on_malformed)
-    report = checkpoint(reports.influence_report(_pairs(rows), iterations))
-    sinks.sink_single_text(report, output or fresh_dir(spark, "influence-report"))
-    return report
+    return _write_influence_report(parsed, iterations, output, on_malformed, quarantine)
+
+
+def influence_report_from_files(
+    spark: SparkSession,
+    path_pattern: str,
+    iterations: int = 10,
+    output: str | None = None,
+    on_malformed: str = "quarantine",
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The report of :func:`actor_influence_report` from all text files that match a path pattern.
+
+    The files hold comma-delimited records, ended by a newline, a carriage return or
+    both. How records are spread over files makes no difference.
+    """
+    records = lines.drop_header_lines(lines.read_line_files(spark, path_pattern))
+    parsed = events.read_event_lines(records, events.COMMA, require_mentions=True, on_malformed=on_malformed)
+    return _write_influence_report(parsed, iterations, output, on_malformed, quarantine)
+
+
+def rank_stability_by_shard(
+    spark: SparkSession, folder: str, iterations: int = 10, quarantine: str | None = None
+) -> DataFrame:
+    """How the ranking would change without each comma shard, and what that shard says alone.
+
+    One row per shard and actor ranked in any of three graphs: ``rank_all`` from all
+    shards, ``rank_alone`` from this one, ``rank_without`` from the others, and
+    ``ratio`` of the last to the first.
+    """
+    delivered = _lines(spark, folder)
+    rows = sinks.accepted_rows(events.read_events_csv(delivered), quarantine)
+    edges = graph.interaction_edges(rows, "actor1", "actor2", keep=["file_name"])
+    shards = lines.select_files(delivered, lines.COMMA_FILES).select("file_name").distinct()
+    return grouped.leave_one_out_ranks(edges, shards, "file_name", iterations).withColumnRenamed("vertex", "actor")
 
 
 def actor_mention_total(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from eventrank.operators import url_review
 from eventrank.plans import event_jobs
 
 
@@ -57,3 +59,22 @@ def test_every_country_gets_one_cluster(spark, folder):
     rows = event_jobs.actor_role_clusters(spark, folder, k=4).collect()
     assert len({r.actor for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= {0, 1, 2, 3}
+
+
+def test_reviewed_urls_on_later_reviews_and_new_hosts(spark, data_dir):
+    reviews = spark.read.parquet(f"{data_dir}/sf0.1/labelled_urls.parquet")
+    host = F.lower(F.regexp_extract("url", r"://(?:[^/?]*@)?([^/?]*)", 1))
+    early = reviews.where(F.col("review_day") <= F.lit(url_review.TRAIN_UNTIL)).select(host.alias("host")).distinct()
+    scored = url_review.score_reviewed_urls(reviews).join(reviews.withColumn("host", host), "review_id")
+    assert scored.count() == reviews.where(F.col("review_day") > F.lit(url_review.TRAIN_UNTIL)).count()
+    for rows in (scored, scored.join(early, "host", "left_anti")):
+        for score, label, least in (("unwanted_score", "unwanted", 0.8), ("leak_score", "secret is not null", 0.9)):
+            area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
+            assert area.evaluate(rows.selectExpr(f"{score} score", f"cast({label} as double) label")) >= least
+
+
+def test_reviewed_urls_with_nothing_to_learn(spark):
+    schema = "review_id long, review_day date, url string, unwanted boolean, secret string"
+    rows = [(1, dt.date(2016, 11, 20), None, True, None), (2, dt.date(2016, 11, 21), "https://a.example/x", False, None)]
+    scored = url_review.score_reviewed_urls(spark.createDataFrame(rows, schema)).collect()
+    assert {tuple(r) for r in scored} == {(1, 0.0, 0.0), (2, 0.0, 0.0)}
