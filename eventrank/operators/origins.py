@@ -7,7 +7,9 @@ joined from two halves, so a few joins cover walks of any length that matters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrank.operators.graph import transition_table
@@ -18,15 +20,16 @@ from eventrank.session import checkpoint
 DOUBLINGS = 4
 
 
-def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Chances of walks that go on with another: ``(a, b, chance)`` from ``(a, x)`` and ``(x, b)``."""
-    onwards = second.select(F.col("a").alias("x"), F.col("b").alias("end"), F.col("chance").alias("then"))
-    joined = first.withColumnRenamed("b", "x").join(onwards, "x")
-    return joined.groupBy("a", F.col("end").alias("b")).agg(F.sum(F.col("chance") * F.col("then")).alias("chance"))
+def _followed(walks: DataFrame, further: DataFrame, *, and_themselves: bool = False) -> DataFrame:
+    """Chances of where walks end that go on with others, and of their own ends too if asked.
 
-
-def _sum(one: DataFrame, other: DataFrame) -> DataFrame:
-    return one.unionByName(other).groupBy("a", "b").agg(F.sum("chance").alias("chance"))
+    Both tables have one row per start: its place ``a`` and the chances of all ends as a vector.
+    """
+    ends = walks.select("a", F.posexplode(vector_to_array("chances")).alias("x", "chance")).where("chance > 0")
+    weighted = ends.join(further.withColumnRenamed("a", "x"), "x").select("a", "chance", "chances")
+    if and_themselves:
+        weighted = weighted.unionByName(walks.withColumn("chance", F.lit(1.0)))
+    return checkpoint(weighted.groupBy("a").agg(Summarizer.sum(F.col("chances"), F.col("chance")).alias("chances")))
 
 
 def influence_by_origin(weights: DataFrame, origins: DataFrame | None = None, damping: float = DAMPING) -> DataFrame:
@@ -34,20 +37,31 @@ def influence_by_origin(weights: DataFrame, origins: DataFrame | None = None, da
 
     Each score lies at most 0.0005 below the exact one. Actors that an origin cannot
     reach have no row. What actors without outgoing edges would pass on is lost. The
-    result and the tables on the way have a row for each two actors, which suits
-    graphs of codes, not of millions of vertices.
+    result has a row for each two actors, and a row on the way a number for each
+    actor, which suits graphs of codes, not of millions of vertices.
     """
-    steps = transition_table(weights).select(F.col("src").alias("a"), F.col("dst").alias("b"), (F.lit(damping) * F.col("share")).alias("chance"))
-    steps = checkpoint(steps)
-    starts = steps.select("a").distinct()
+    steps = checkpoint(transition_table(weights))
+    actors = steps.select(F.explode(F.array("src", "dst")).alias("actor")).distinct()
+    actors = checkpoint(actors.select("actor", (F.row_number().over(Window.orderBy("actor")) - 1).alias("place")))
+    n = actors.count()
+    place = lambda end, name: actors.select(F.col("actor").alias(end), F.col("place").alias(name))
+    vector = lambda value: array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(max(n - 1, 0))), value))
+    chances = F.map_from_entries(F.collect_list(F.struct("b", F.lit(damping) * F.col("share"))))
+    steps = steps.join(place("src", "a"), "src").join(place("dst", "b"), "dst").groupBy("a").agg(chances.alias("to"))
+    steps = checkpoint(steps.select("a", vector(lambda k: F.coalesce(F.try_element_at("to", k), F.lit(0.0))).alias("chances")))
+    starts = steps.select("a")
     if origins is not None:
-        starts = starts.join(origins.select(F.col("origin").alias("a")).distinct(), "a", "left_semi")
-    # ``covered`` sums walks shorter than the length of those in ``steps``.
-    covered = starts.select("a", F.col("a").alias("b"), F.lit(1.0).alias("chance"))
-    for k in range(DOUBLINGS):
-        covered = checkpoint(_sum(covered, _followed(covered, steps)))
-        steps = checkpoint(_followed(steps, steps))
-    # Up to 16, then up to 32, then up to 48 steps.
-    longer = checkpoint(_sum(covered, _followed(covered, steps)))
-    covered = _sum(covered, _followed(longer, steps))
-    return covered.select(F.col("a").alias("origin"), F.col("b").alias("actor"), (F.lit(round(1 - damping, 15)) * F.col("chance")).alias("score"))
+        chosen = origins.select(F.col("origin").alias("actor")).distinct()
+        starts = starts.join(actors.join(chosen, "actor").select(F.col("place").alias("a")), "a")
+    # ``covered`` sums all walks that are shorter than those in ``steps``.
+    covered = starts.select("a", vector(lambda k: (k == F.col("a")).cast("double")).alias("chances"))
+    for _ in range(DOUBLINGS):
+        covered = _followed(covered, steps, and_themselves=True)
+        steps = _followed(steps, steps)
+    # From 16 steps to 32 and 48: what 16 steps cover, and that again behind 16 and behind 32 steps.
+    behind = _followed(covered, steps)
+    every = covered.union(behind).union(_followed(behind, steps))
+    ends = every.select("a", F.posexplode(vector_to_array("chances")).alias("b", "chance")).where("chance > 0")
+    scores = ends.groupBy("a", "b").agg((F.lit(round(1 - damping, 15)) * F.sum("chance")).alias("score"))
+    named = scores.join(place("origin", "a"), "a").join(place("actor_", "b"), "b")
+    return named.select("origin", F.col("actor_").alias("actor"), "score")
