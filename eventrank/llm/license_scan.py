@@ -17,8 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 def _named(*names: str) -> tuple[str, ...]:
-    """Short notices around a license's name."""
-    forms = ("under {}", "under the {}", "{} License", "{} Licence", "{} licensed", "License {}", "SPDX-License-Identifier: {}")
+    """Short notices around a license's name. All of them speak of licensing, as names such as MIT mean other things too."""
+    forms = (
+        "licensed under {}",
+        "licensed under the {}",
+        "released under {}",
+        "released under the {}",
+        "distributed under {}",
+        "distributed under the {}",
+        "{} License",
+        "{} Licence",
+        "{} licensed",
+        "License {}",
+        "SPDX-License-Identifier: {}",
+    )
     return tuple(form.format(name) for name in names for form in forms)
 
 
@@ -37,12 +49,16 @@ TEMPLATES = {
         *_named("Apache"),
         "MIT OR Apache",
         "you may not use this file except in compliance with the License",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license",
     ),
     "BSD": (
         "BSD 2 Clause",
         "BSD 3 Clause",
         *_named("BSD"),
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer",
     ),
     "CC-BY": _creative_commons("CC BY", ""),
     "CC-BY-NC": _creative_commons("CC BY-NC", "NonCommercial", "Non Commercial"),
@@ -50,7 +66,7 @@ TEMPLATES = {
     "CC-BY-NC-SA": _creative_commons("CC BY-NC-SA", "NonCommercial ShareAlike", "Non Commercial Share Alike"),
     "CC-BY-ND": _creative_commons("CC BY-ND", "NoDerivatives", "NoDerivs", "No Derivatives"),
     "CC-BY-SA": _creative_commons("CC BY-SA", "ShareAlike", "Share Alike"),
-    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero", *_named("CC0")),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero", "under CC0", *_named("CC0")),
     "Creative Commons": ("Creative Commons License", "under Creative Commons"),
     "EPL": ("Eclipse Public License", *_named("EPL")),
     "GPL": (
@@ -59,24 +75,30 @@ TEMPLATES = {
         "GPL v2",
         "GPL v3",
         *_named("GPL", "GPLv2", "GPLv3"),
+        "under GPL",
+        "under the GPL",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU General Public License along with this program",
     ),
     "ISC": (*_named("ISC"), "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     "LGPL": ("Lesser General Public License", "GNU Library General Public License", *_named("LGPL", "LGPLv2", "LGPLv3")),
     "MIT": (
-        "MIT License",
-        "under MIT",
-        "MIT licensed",
-        "License MIT",
-        "SPDX-License-Identifier: MIT",
+        *_named("MIT"),
         "Apache-2.0 OR MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+    ),
+    "MPL-2.0": (
+        "Mozilla Public License",
+        *_named("MPL"),
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
     ),
-    "MPL-2.0": ("Mozilla Public License", *_named("MPL")),
     "Unlicense": (
         "the Unlicense",
         "SPDX-License-Identifier: Unlicense",
         "This is free and unencumbered software released into the public domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary",
     ),
 }
 WINDOW_WORDS = 8
