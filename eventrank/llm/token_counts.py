@@ -18,12 +18,16 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrank.llm.words import in_slices
+
 CALL_BYTES = 1 << 20
 CONTEXT_TOKENS = 4096
 _SPACE = "▁"  # how the vocabulary writes a space
 _SAFE = re.compile(f"(?<=[^ {_SPACE}]) (?=[^ {_SPACE}])")
-# Parts whose counts a worker remembers between batches.
+# A worker remembers the counts of at most this many parts, and of none that is longer than this.
+# Texts without spaces, as in Chinese or in encoded data, are a single part each.
 _REMEMBERED = 400_000
+_REMEMBERED_CHARS = 64
 
 
 class Counter:
@@ -39,22 +43,27 @@ class Counter:
         )
         self.known: dict[str, int] = {}
 
-    def _encode(self, parts: list[str]) -> None:
+    def _encode(self, parts: list[str]) -> list[int]:
+        """Token counts of parts, encoded in calls of about equal size."""
+        sizes: list[int] = []
         begin, size = 0, 0
         for end, part in enumerate(parts, 1):
             size += len(part)
             if size >= CALL_BYTES or end == len(parts):
-                call = parts[begin:end]
-                self.known.update(zip(call, map(len, self.model.encode(call, num_threads=1))))
+                sizes.extend(map(len, self.model.encode(parts[begin:end], num_threads=1)))
                 begin, size = end, 0
+        return sizes
 
     def _sizes(self, parts: pa.Array) -> np.ndarray:
         coded = parts.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        self._encode([p for p in distinct if p not in self.known])
-        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        new = [p for p in distinct if p not in self.known]
+        found = dict(zip(new, self._encode(new)))
+        sizes = np.fromiter((self.known[p] if p in self.known else found[p] for p in distinct), np.int64, len(distinct))
+        self.known.update((p, n) for p, n in found.items() if len(p) <= _REMEMBERED_CHARS)
+        return sizes[coded.indices.to_numpy()]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; null has none."""
@@ -85,6 +94,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = CONTEXT_TOKENS) ->
     counter: list[Counter] = []
 
     @F.arrow_udf("long")
+    @in_slices
     def n_tokens(texts: pa.Array) -> pa.Array:
         if not counter:
             counter.append(Counter(model))
