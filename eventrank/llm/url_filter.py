@@ -1,7 +1,7 @@
 """URL filtering by rules and, where none fits, by boosted trees on the URL's form.
 
-The rules' own verdicts are the labels: trees learn from the URLs that a rule
-decides how allowed and blocked addresses look, and judge the others by it.
+The trees learn from labelled URLs how unwanted addresses look. Without any, the
+rules' own verdicts are the labels.
 """
 
 from __future__ import annotations
@@ -72,44 +72,54 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def _with_parts(urls: DataFrame) -> DataFrame:
+    return lexical_features(urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))}))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, block_score.
 
-    A rule decides wherever one fits. Otherwise the trees do, and
-    ``block_score`` is their probability of block. If the rules fit no URL, or
-    all with one verdict, there is nothing to learn: that verdict, or else
-    allow, holds for the rest. A null URL or one without ``://`` has an empty host
-    and path.
+    A rule decides wherever one fits. Otherwise the trees do, and ``block_score`` is
+    their probability of block. They learn from ``labelled``, which has ``url`` and the
+    boolean ``blocked``, or else from the URLs that a rule decides. If all labels
+    agree, that verdict holds for the rest, and allow if there are none. A null URL or
+    one without ``://`` has an empty host and path. Repeated pages get equal verdicts;
+    an empty table gives an empty result.
     """
-    urls = pages.select("page_id", "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    urls = _with_parts(pages.select("page_id", "url"))
     urls = urls.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocked = F.lit(False)
     for rule, verdict in rules.items():
         if verdict == "block":
             blocked = blocked | (F.col("rule") == rule)
-    urls = lexical_features(urls.withColumn("label", F.when(F.col("rule").isNotNull(), blocked.cast("double"))))
+    by_rule = F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow"))
+    if labelled is None:
+        known = urls.where("rule is not null").withColumn("label", blocked.cast("double"))
+    else:
+        known = _with_parts(labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("label")))
     # Suffix statistics cover all labelled URLs; a suffix without any gets the overall share.
-    counts = urls.groupBy("suffix").agg(F.count("label").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked"))
+    counts = known.groupBy("suffix").agg(F.count("label").alias("n"), F.sum("label").alias("blocked"))
     overall = counts.agg(F.sum("n"), F.sum("blocked")).first()
     n, n_blocked = overall[0] or 0, overall[1] or 0.0
     result = ["page_id", "host", "path", "rule"]
-    by_rule = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow")
     if n_blocked in (0, n):
         only = "block" if n and n_blocked == n else "allow"
         return urls.select(*result, F.coalesce(by_rule, F.lit(only)).alias("verdict"), F.lit(float(only == "block")).alias("block_score"))
     share = n_blocked / n
     rates = counts.select("suffix", ((F.col("blocked") + share * 10) / (F.col("n") + 10)).alias("suffix_blocked"))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(urls.join(rates, "suffix"))
-    some = vectors.where("label is not null").select("page_id", "url", "label", "features").orderBy(F.xxhash64("page_id", "url")).limit(LEARNED_URLS)
+    rated = lambda some: some.join(rates, "suffix", "left").fillna(share, ["suffix_blocked"])
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    some = vectors.transform(rated(known)).select("url", "label", "features").orderBy(F.xxhash64("url", "label")).limit(LEARNED_URLS)
     some = some.select("label", "features").repartition(4).cache()
     model = GBTClassifier(maxIter=12, maxDepth=4, seed=7, subsamplingRate=0.8).fit(some)
     some.unpersist()
     chance = F.element_at(vector_to_array(F.col("probability")), 2)
-    judged = model.transform(vectors).withColumn("block_score", chance)
+    judged = model.transform(vectors.transform(rated(urls))).withColumn("block_score", chance)
     by_trees = F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")
     return judged.select(*result, F.coalesce(by_rule, by_trees).alias("verdict"), "block_score")
 
 
 def pages_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the URL of each page is allowed or blocked."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+    """Whether the URL of each page is allowed or blocked, learned from the table ``labelled_urls``."""
+    labelled = spark.read.parquet(f"{folder}/labelled_urls.parquet").select("url", F.col("unwanted").alias("blocked"))
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), labelled=labelled)
