@@ -10,15 +10,11 @@ def packed(df: DataFrame, **columns: Column) -> DataFrame:
     """Keep each whole input row as the struct ``row`` beside newly computed columns.
 
     Whatever the input's columns are called, they cannot clash with the new ones;
-    ``unpacked`` restores them.
+    ``select("row.*")`` restores them.
     """
     return df.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in columns.items()))
 
 
-def unpacked(df: DataFrame) -> DataFrame:
-    return df.select("row.*")
-
-
 def words_count(text: Column) -> Column:
     """Number of words between spaces and control characters tab to carriage return; null has 0."""
     squeezed = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\x20\x09-\x0D]+", "x")
