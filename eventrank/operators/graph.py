@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import is_present
-from eventrank.operators.sizing import join_small
 
 ACTOR1 = "actor1_country"
 ACTOR2 = "actor2_country"
@@ -66,27 +65,15 @@ def out_degree(weights: DataFrame) -> DataFrame:
     return weights.groupBy("src").agg(F.sum("weight").cast("bigint").alias("out_degree"))
 
 
-def transition_table(
-    weights: DataFrame, *, source_rows: int | None = None, broadcast_rows: int | None = None
-) -> DataFrame:
+def transition_table(weights: DataFrame) -> DataFrame:
     """``(src, dst, weight, share)`` with ``share = weight / W(src)``.
 
-    The source totals are summed with partial aggregation, so a hot source
-    costs one row per task. They are joined back with a broadcast when the
-    caller knows the number of sources (``source_rows``) and it is under the
-    limit, else by an adaptive join (see :func:`join_small`). Shares of each
-    source sum to 1.
+    The source totals are summed with partial aggregation, so a hot source costs
+    one row per task; the join leaves their size to adaptive execution. Shares of
+    each source sum to 1.
     """
-    totals = out_degree(weights)
-    joined = join_small(
-        weights, totals, "src", known_rows=source_rows, max_rows=broadcast_rows
-    )
-    return joined.select(
-        "src",
-        "dst",
-        "weight",
-        (F.col("weight") / F.col("out_degree")).alias("share"),
-    )
+    joined = weights.join(out_degree(weights), "src")
+    return joined.select("src", "dst", "weight", (F.col("weight") / F.col("out_degree")).alias("share"))
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventrank.operators.sizing import DEFAULT_BROADCAST_ROWS
 from eventrank.session import checkpoint
 
+# Largest number of rows that is sent to every executor; these rows are well under 100 bytes.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 # Targets per salt value of a wide source.
 DEFAULT_ROWS_PER_SALT = 1_000_000
 

@@ -44,18 +44,6 @@ def _run(writer, continuous: bool) -> StreamingQuery:
     return query
 
 
-def _batch_writer(output: str, partition_by: str | None = None):
-    """foreachBatch function writing batch ``n`` to ``<output>/batch=n`` (overwrite)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{output.rstrip('/')}/batch={batch_id}")
-
-    return write
-
-
 def _snapshot_writer(output: str, publish=None):
     """foreachBatch function replacing the whole result table after every batch.
 
