@@ -14,7 +14,7 @@ Their few values are repeated to match in each round.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def place_edges(
 ) -> PlacedEdges:
     """Partition edges ``(src, dst, ...)`` for rounds of joins on their source.
 
-    ``sources`` counts each source's edges and sums their ``weight``. ``partitions``
+    ``sources`` counts each source's edges and sums their ``weight``; with a weight,
+    edges also get their ``share`` of their source's total. ``partitions``
     defaults to ``spark.sql.shuffle.partitions``, so that the aggregations of the
     rounds give the partitioning their next join needs.
     """
@@ -70,15 +71,20 @@ def place_edges(
     edges = checkpoint(edges)
     total = F.sum(weight) if weight else F.count(F.lit(1))
     sources = edges.groupBy("src").agg(F.count(F.lit(1)).alias("targets"), total.alias("total"))
-    sources = checkpoint(sources, keep_partitioning=True)
     wide = sources.where(F.col("targets") > rows_per_salt)
     wide = wide.select("src", F.ceil(F.col("targets") / F.lit(rows_per_salt)).cast("int").alias("salts"))
     n_wide = wide.count()
-    if not n_wide:
-        return PlacedEdges(checkpoint(edges.repartition(parts, "src"), keep_partitioning=True), sources, parts, None)
-    # There are at most as many wide sources as edges divided by rows_per_salt.
-    wide = F.broadcast(checkpoint(wide)) if n_wide <= limit else checkpoint(wide)
-    return PlacedEdges(checkpoint(spread_edges(edges, wide, parts), keep_partitioning=True), sources, parts, wide)
+    if n_wide:
+        # There are at most as many wide sources as edges divided by rows_per_salt.
+        wide = F.broadcast(checkpoint(wide)) if n_wide <= limit else checkpoint(wide)
+        placed = PlacedEdges(spread_edges(edges, wide, parts), sources, parts, wide)
+    else:
+        placed = PlacedEdges(edges.repartition(parts, "src"), sources, parts, None)
+    if weight:
+        # Divided once here, after the edges are spread, and not in every round.
+        shared = placed.with_values(sources.select("src", "total"))
+        placed = replace(placed, edges=shared.withColumn("share", F.col(weight) / F.col("total")).drop("total"))
+    return replace(placed, edges=checkpoint(placed.edges, keep_partitioning=True))
 
 
 def spread_edges(edges: DataFrame, wide: DataFrame, partitions: int) -> DataFrame:

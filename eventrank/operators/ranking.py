@@ -11,9 +11,9 @@ sum over ``v``,
   return round 0.
 
 Execution plan. The edge table ``(src, dst, weight)`` is partitioned on its
-source once (see :mod:`eventrank.operators.placed`). In every round each vertex
-divides its rank by its outgoing weight, the edges multiply that share by their
-own weight, and the contributions are summed per target with map-side partial
+source once, each with its share of the source's weight (see
+:mod:`eventrank.operators.placed`). Every round multiplies these shares by the
+sources' ranks and sums the contributions per target with map-side partial
 aggregation, so a hub target costs one row per task, not one per edge. The rank
 vector comes out of that aggregation partitioned on the vertex, as the next
 join needs it, so the edge table never moves; the only shuffle per round carries
@@ -64,12 +64,9 @@ def initial_ranks(graph: PlacedEdges) -> DataFrame:
 def advance(graph: PlacedEdges, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One round: ``(vertex, rank)`` of round k to ``(vertex, inflow, rank)`` of k+1."""
     base = round(1.0 - damping, 15)
-    sources = graph.sources.select("src", "total").hint("shuffle_hash")
-    shares = ranks.select(F.col("vertex").alias("src"), "rank").join(sources, "src")
-    shares = shares.select("src", (F.col("rank") / F.col("total")).alias("share"))
     inflow = (
-        graph.with_values(shares)
-        .select("dst", (F.col("share") * F.col("weight")).alias("c"))
+        graph.with_values(ranks.select(F.col("vertex").alias("src"), "rank"))
+        .select("dst", (F.col("rank") * F.col("share")).alias("c"))
         .groupBy("dst")
         .agg(F.sum("c").alias("inflow"))
     )
