@@ -17,10 +17,11 @@ from eventrank.session import checkpoint
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 4_000_000
+SHARD_DOCS = 100_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
-    """Target words of each source from ``sources`` (source, source_size).
+    """Add ``target``, the words each source should give, to ``sources`` (source, source_size and any others).
 
     Sources in code-point order, null last, take the weights in turn. Together
     they get ``share`` times all words, each at most ``most`` times its own;
@@ -43,7 +44,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
         .withColumn("full_at", full)
         .withColumn("level", level)
         .withColumn("level", F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
-        .select("source", "source_size", F.least("limit", F.coalesce(F.col("weight") * F.col("level"), F.col("limit"))).alias("target"))
+        .select(*sources.columns, F.least("limit", F.coalesce(F.col("weight") * F.col("level"), F.col("limit"))).alias("target"))
     )
 
 
@@ -89,14 +90,16 @@ def mix_sources(
     ids count as documents like any other. An empty table gives an empty result.
     """
     sizes = checkpoint(docs.select("doc_id", F.col("source").cast("string").alias("source"), words_count(F.col("text")).alias("size")))
-    sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    shards = F.ceil(F.greatest(F.sum("size") / SHARD_WORDS, F.count("*") / SHARD_DOCS))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), shards.alias("shards"))
+    sources = source_targets(sources, weights, share, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS)
     sources = checkpoint(apportion(sources.withColumn("blocks", blocks), "target", F.col("blocks"), []).drop("blocks"))
 
     name = sources.withColumnRenamed("source", "name")
     # Adaptive execution broadcasts the sources if they prove small, and splits a source with many documents.
     placed = sizes.join(name, sizes["source"].eqNullSafe(name["name"])).drop("name")
-    placed = placed.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.greatest("source_size", F.lit(1)) / SHARD_WORDS)))
+    placed = placed.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")))
     shards = placed.groupBy("source", "shard", "quota").agg(F.sum("size").alias("shard_size")).withColumnRenamed("quota", "blocks")
     quotas = apportion(shards, "shard_size", F.col("blocks"), ["source"]).select(
         F.col("source").alias("name"), F.col("shard").alias("part"), "shard_size", F.col("quota").alias("shard_blocks")
