@@ -135,3 +135,24 @@ def test_delivery_checks(spark, folder):
         ("c.CSV", 0, 0, 0, True, False),
         ("d.CSV", 1, 0, 0, False, True),
     }
+
+
+def test_rankings_by_day_and_period_and_with_names(spark, scratch):
+    """After one round an actor has 0.15 and 0.85 times what others send it; who receives nothing is not ranked."""
+    first, second = day(10, 1), day(10, 2)
+    sent = [(first, "AAA", "BBB"), (first, "AAA", "BBB"), (first, "AAA", "CCC"), (first, "BBB", "AAA"), (second, "AAA", "BBB")]
+    content = [event(k, exported, exported, src, dst) for k, (exported, src, dst) in enumerate(sent)]
+    spark.createDataFrame(content, EVENT).write.parquet(f"{scratch}/event_records.parquet")
+    names = spark.createDataFrame([("AAA", "Aland")], "country_code string, country_name string")
+    names.write.parquet(f"{scratch}/countries.parquet")
+
+    def rounded(result) -> list[tuple]:
+        return [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in result.collect()]
+
+    daily = rounded(event_jobs.daily_actor_ranking(spark, scratch, iterations=1))
+    assert sorted(daily) == [(first, "AAA", 1.0), (first, "BBB", 0.716667), (first, "CCC", 0.433333), (second, "BBB", 1.0)]
+    change = rounded(event_jobs.weekly_rank_change(spark, scratch, (first, first), (second, second), iterations=1))
+    assert sorted(change) == [("AAA", 1.0, None, None), ("BBB", 0.716667, 1.0, 0.283333), ("CCC", 0.433333, None, None)]
+    named = rounded(event_jobs.named_influence_report(spark, scratch, iterations=1))
+    assert named == [("BBB", None, 0.7875, 1.0), ("AAA", "Aland", 1.0, 1.0)]
+    assert [r.actor for r in event_jobs.top_influential_actors(spark, scratch, k=1).collect()] == ["AAA"]
