@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from eventrank.operators import url_review
+from eventrank.operators import learning, url_review
 from eventrank.plans import event_jobs
 
 
@@ -61,6 +61,26 @@ def test_every_country_gets_one_cluster(spark, folder):
     assert {r.cluster for r in rows} <= {0, 1, 2, 3}
 
 
+def test_forecast_is_the_mean_of_the_same_weekday(spark):
+    """Ten days from a Saturday: two Saturdays, Sundays and Mondays, one of every other weekday."""
+    counts = [("AAA", 1, 3), ("AAA", 8, 1), ("AAA", 4, 4), ("BBB", 10, 1)]
+    rows = [(actor, dt.datetime(2016, 10, number)) for actor, number, n in counts for _ in range(n)]
+    events = spark.createDataFrame(rows, "actor1_country string, added_at timestamp_ntz")
+    forecast = {(r.actor, r.day.day): r.forecast_events for r in learning.daily_count_forecast(events).collect()}
+    expected = {(actor, number): 0.0 for actor in ("AAA", "BBB") for number in range(11, 18)}
+    assert forecast == expected | {("AAA", 11): 4.0, ("AAA", 15): 2.0, ("BBB", 17): 0.5}
+
+
+def test_clusters_part_friendly_from_hostile_countries(spark):
+    kinds = {"friendly": (1, 5.0, 2.0), "hostile": (4, -8.0, -5.0)}
+    rows = [(f"{kind}{k}", "XXX", *kinds[kind]) for kind in kinds for k in range(3) for _ in range(5 + k)]
+    schema = "actor1_country string, actor2_country string, quad_class int, goldstein double, avg_tone double"
+    found = learning.role_clusters(spark.createDataFrame(rows, schema), k=2).collect()
+    clusters = {kind: {r.cluster for r in found if r.actor.startswith(kind)} for kind in kinds}
+    assert len(found) == 6 and sorted(map(len, clusters.values())) == [1, 1]
+    assert clusters["friendly"] != clusters["hostile"]
+
+
 def test_reviewed_urls_on_later_reviews_and_new_hosts(spark, data_dir):
     reviews = spark.read.parquet(f"{data_dir}/sf0.1/labelled_urls.parquet")
     host = F.lower(F.regexp_extract("url", r"://(?:[^/?]*@)?([^/?]*)", 1))
