@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventrank.operators import graph, grouped, ranking, stats
 from eventrank.plans import export_jobs, link_jobs
@@ -85,6 +86,24 @@ def test_ranks_without_one_shard(spark):
         assert got[key] == pytest.approx(want[key]), key
 
 
+def test_graphs_without_one_shard_are_spread_by_their_own_size(spark, monkeypatch):
+    rows = [(f"f{(a + b) % 20}", f"a{a}", f"b{b}") for a in range(20) for b in range(20)]
+    edges = spark.createDataFrame(rows, "file_name string, src string, dst string")
+    held = []
+
+    def counted(weights, *args, **options):
+        held.extend(r["count"] for r in weights.groupBy(F.spark_partition_id()).count().collect())
+        return ranking.pagerank(weights, *args, **options)
+
+    monkeypatch.setattr(grouped, "pagerank", counted)
+    found = grouped.leave_one_out_ranks(edges, edges.select("file_name"), "file_name", 1, rows_per_task=400)
+    # All shards, each alone, and all but each, which lack the one pair count that was the shard's own.
+    assert sum(held) == 400 + 400 + 400 * 19
+    assert max(held) <= 3 * 400
+    # Every target receives 1/20 from each of 20 sources, and in each graph without a shard 1/19 from 19 of them.
+    assert [v for r in found.collect() for v in (r.rank_all, r.rank_without)] == pytest.approx([1.0] * 800)
+
+
 def test_responses(spark):
     rng = random.Random(12)
     day = lambda n: dt.date(2016, 10, 1) + dt.timedelta(days=n)
