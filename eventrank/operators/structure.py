@@ -33,20 +33,22 @@ def clustering(edges: DataFrame) -> DataFrame:
     Every pair points from the vertex with fewer neighbours to the one with more.
     Then no vertex has more than the square root of twice the number of pairs
     ahead of it, so a hub meets few of its neighbours' pairs, and each triangle is
-    found once, at its vertex with the fewest.
+    found once, at its vertex with the fewest. There are many more pairs of neighbours
+    than edges, so vertices go by number there, whatever the length of their names.
     """
     pairs = checkpoint(neighbour_pairs(edges))
-    degrees = checkpoint(_both_ways(pairs).groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree")))
-    of = lambda end: degrees.select(F.col("vertex").alias(end), F.struct("degree", "vertex").alias(f"{end}_order"))
+    degrees = _both_ways(pairs).groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
+    # Sorted first, so that a vertex with fewer neighbours has the lower number.
+    numbered = checkpoint(degrees.orderBy("degree", "vertex").withColumn("number", F.monotonically_increasing_id()))
+    of = lambda end: numbered.select(F.col("vertex").alias(end), F.col("number").alias(f"{end}_number"))
     ordered = pairs.join(of("a"), "a").join(of("b"), "b")
-    low, high = F.least("a_order", "b_order"), F.greatest("a_order", "b_order")
-    ahead = checkpoint(ordered.select(low["vertex"].alias("u"), high["vertex"].alias("v"), high.alias("order")))
-    wedges = ahead.alias("x").join(ahead.alias("y"), F.col("x.u") == F.col("y.u")).where("x.order < y.order")
+    ahead = checkpoint(ordered.select(F.least("a_number", "b_number").alias("u"), F.greatest("a_number", "b_number").alias("v")))
+    wedges = ahead.alias("x").join(ahead.alias("y"), F.col("x.u") == F.col("y.u")).where("x.v < y.v")
     wedges = wedges.select("x.u", "x.v", F.col("y.v").alias("w"))
     closed = wedges.join(ahead.select(F.col("u").alias("v"), F.col("v").alias("w")), ["v", "w"])
-    triangles = closed.select(F.explode(F.array("u", "v", "w")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
+    triangles = closed.select(F.explode(F.array("u", "v", "w")).alias("number")).groupBy("number").agg(F.count(F.lit(1)).alias("triangles"))
     possible = F.col("degree") * (F.col("degree") - 1) / 2
-    found = degrees.join(triangles, "vertex", "left").fillna(0, ["triangles"])
+    found = numbered.join(triangles, "number", "left").fillna(0, ["triangles"]).drop("number")
     return found.withColumn("clustering", F.when(F.col("degree") > 1, F.col("triangles") / possible))
 
 

@@ -8,8 +8,9 @@ import re
 
 import pytest
 
-from eventrank.operators import graph, placed, ranking, stats
+from eventrank.operators import graph, placed, ranking, stats, structure
 from eventrank.plans import edge_jobs, event_jobs, reports
+from eventrank.session import session_conf
 from eventrank.sources import daily
 
 
@@ -87,3 +88,12 @@ def test_a_wide_source_is_spread_before_its_edges_move(spark, folder, capsys):
     # The hub's edges lie in several partitions.
     places = g.edges.where("src = '500'").selectExpr("spark_partition_id() p").distinct().count()
     assert places > 1
+
+
+def test_pairs_of_neighbours_move_as_numbers(spark, capsys):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        text = plan_text(structure.clustering(edges), capsys)
+    moved = re.findall(r"\) Exchange\nInput \[3\]: \[(.*)\]\nArguments: hashpartitioning\(v#\w+, w#", text)
+    # Spark marks columns of whole numbers with an L.
+    assert len(moved) == 1 and all(re.fullmatch(r"[uvw]#\d+L", column) for column in moved[0].split(", "))

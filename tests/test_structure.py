@@ -62,6 +62,13 @@ def test_a_hub_meets_few_pairs_of_its_neighbours(spark):
     assert (found["hub"].degree, found["hub"].triangles, found["v1"].triangles) == (300, 3, 3)
 
 
+def test_clustering_skips_missing_ends_loops_and_repeats(spark):
+    odd = [(None, "a"), ("a", None), ("a", "a"), ("z", "z"), ("a", "b"), ("b", "a"), ("a", "b"), ("", "a"), ("b", "")]
+    want = {("", 2, 1, 1.0), ("a", 2, 1, 1.0), ("b", 2, 1, 1.0)}
+    assert {tuple(r) for r in structure.clustering(frame(spark, odd)).collect()} == want
+    assert structure.clustering(frame(spark, odd[:4])).isEmpty()
+
+
 @pytest.mark.parametrize("rows_per_salt", [1_000_000, 5])
 def test_core_numbers(spark, edges, rows_per_salt):
     near, want, k = neighbours(edges), {}, 1
