stream_quarantine_lines: read and parse each batch of lines once

Symptom: stream_quarantine_lines read every arriving line four times and split it into fields twice.
Evidence: Tab and comma files were two scans of the same input joined by a union, and the batch was computed again for each of its two outputs.
Fix: One scan takes the lines of both layouts. The parsed batch is kept on the executors' disks until rejected and valid rows are written, then let go. The scan is shared with quarantine_malformed_lines, parse_export_records and load_events_from_exports.
Effect: at 1 GB of input CPU 560 -> 444 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.80 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1877 -> 1565 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 20.58 -> 10.80 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 549 -> 409 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.80 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,9 @@ that line table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,19 +41,23 @@ def read_line_files(spark: SparkSession, path_pattern: str | list[str]) -> DataF
     )
 
 
-def select_files(lines: DataFrame, pattern: str) -> DataFrame:
-    """Keep the lines of files whose name matches a glob such as ``*.csv``."""
-    return lines.where(matches_glob("file_name", pattern))
+def select_files(lines: DataFrame, pattern: str, *others: str) -> DataFrame:
+    """Keep the lines of files whose name matches a glob such as ``*.csv``, or one of several."""
+    return lines.where(reduce(or_, [matches_glob("file_name", p) for p in (pattern, *others)]))
 
 
-def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
+def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER, file_pattern: str | None = None) -> DataFrame:
     """Drop every line containing the header marker, wherever it occurs.
 
     The test is a case-sensitive substring test, so a data line that
     mentions the marker in any field goes too, as do headers repeated in the
-    middle of a file. Empty and repeated lines are kept.
+    middle of a file. Empty and repeated lines are kept. With ``file_pattern``,
+    lines of other files are kept whatever they hold.
     """
-    return lines.where(~F.col("line").contains(marker))
+    header = F.col("line").contains(marker)
+    if file_pattern:
+        header = matches_glob("file_name", file_pattern) & header
+    return lines.where(~header)
 
 
 def strip_final_carriage_return(line):

@@ -15,6 +15,7 @@ files, or pass ``continuous=True`` to keep them running.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,13 +115,23 @@ def quarantine_export_lines(
     continuous: bool = False,
 ) -> StreamingQuery:
     """Validate arriving export lines; rejected lines (with reason) and typed
-    valid rows go to two outputs, each batch written once."""
+    valid rows go to two outputs, each batch written once.
+
+    Each batch is read and parsed once. Its parsed rows wait on the executors'
+    disks until both outputs are written; ``files_per_batch`` limits their number.
+    """
     lines = read_stream(spark, source, EXPORT_LINES, files_per_batch)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         parsed = event_lines.parse_export_records(batch)
-        parsed.rejected.write.mode("overwrite").parquet(f"{rejected_output}/batch={batch_id}")
-        parsed.rows.write.mode("overwrite").parquet(f"{valid_output}/batch={batch_id}")
+        every = parsed.together.persist(StorageLevel.DISK_ONLY)
+        rejected = every.where("reason is not null").select(*parsed.rejected.columns)
+        valid = every.where("reason is null").select(*parsed.rows.columns)
+        try:
+            rejected.write.mode("overwrite").parquet(f"{rejected_output}/batch={batch_id}")
+            valid.write.mode("overwrite").parquet(f"{valid_output}/batch={batch_id}")
+        finally:
+            every.unpersist()
 
     writer = lines.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint_dir)
     return _run(writer, continuous)

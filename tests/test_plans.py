@@ -12,6 +12,7 @@ from eventrank.operators import graph, placed, ranking, stats, structure
 from eventrank.plans import edge_jobs, event_jobs, reports
 from eventrank.session import session_conf
 from eventrank.sources import daily
+from eventrank.sources.events import parse_export_records
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,8 @@ def test_pairs_of_neighbours_move_as_numbers(spark, capsys):
     moved = re.findall(r"\) Exchange\nInput \[3\]: \[(.*)\]\nArguments: hashpartitioning\(v#\w+, w#", text)
     # Spark marks columns of whole numbers with an L.
     assert len(moved) == 1 and all(re.fullmatch(r"[uvw]#\d+L", column) for column in moved[0].split(", "))
+
+
+def test_both_export_layouts_are_read_in_one_scan(spark, folder, capsys):
+    parsed = parse_export_records(spark.read.parquet(f"{folder}/export_lines.parquet"))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_text(parsed.together, capsys), re.M)) == 1

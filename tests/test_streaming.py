@@ -63,3 +63,27 @@ def test_daily_counts_send_too_late_rows_aside(spark, scratch):
     counts = [tuple(r) for r in jobs.read_daily_counts(spark, out).collect()]
     assert counts == [("USA", dt.date(2016, 11, 20), 1)]
     assert jobs.read_batches(spark, late).count() == 1
+
+
+def test_arriving_lines_are_read_once_and_parted(spark, scratch):
+    src, bad, good, ckpt = (f"{scratch}/{n}" for n in ("in", "bad", "good", "ckpt"))
+    # Made-up records of 58 fields, damaged lines among them.
+    fields = ["7", "20161101", *["x"] * 54, "20161101", "http://a.example/1"]
+    fields[31] = "5"
+    header = "id,Actor1CountryCode"
+    tab, comma = "20161101.export.s000.CSV", "events-20161101-s000.csv"
+    rows = [
+        (tab, 1, "\t".join(fields)), (tab, 2, "\t".join(fields)), (tab, 3, ""), (tab, 4, header), (tab, 5, None),
+        (comma, 1, header), (comma, 2, ",".join(fields) + "\r"), (comma, 3, "a,b"), (comma, 4, None),
+        ("notes.txt", 1, "a"), (None, 1, "a"),
+    ]
+    land(spark, rows, EXPORT_LINES, src)
+    query = jobs.quarantine_export_lines(spark, src, bad, good, ckpt)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [len(rows)]
+    jobs.quarantine_export_lines(spark, src, bad, good, ckpt)
+    rejected = {(r.file_name, r.line_no, r.line, r.reason) for r in jobs.read_batches(spark, bad).collect()}
+    assert rejected == {
+        (tab, 3, "", "empty"), (tab, 4, header, "field_count"), (tab, 5, None, "bad_id"), (comma, 3, "a,b", "field_count"),
+    }
+    valid = sorted((r.file_name, r.line_no, r.global_event_id, r.num_mentions) for r in jobs.read_batches(spark, good).collect())
+    assert valid == [(tab, 1, 7, 5), (tab, 2, 7, 5), (comma, 2, 7, 5)]
