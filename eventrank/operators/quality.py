repeated_export_lines: group only lines whose hash occurs more than once

Symptom: repeated_export_lines wrote and read 149 MB of shuffle for a table of 0.04 GB, though only 1,227 of its 500,000 lines are repeated.
Evidence: The text of every line was shuffled twice, once to count it per file and once to count its files.
Fix: Count 64-bit hashes of the lines first, and group by text only the lines whose hash occurs more than once. Lines are still compared as text, so the result is exact. The hashes are checkpointed, which lets Spark choose the join by their size and split a very common line; on a cluster the job therefore needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 198 -> 160 s, shuffle 1.60 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 604 -> 395 s, shuffle 9.66 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 5.18 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 179 -> 171 s, shuffle 1.60 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 68 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrank.functions.columns import is_present
+from eventrank.session import checkpoint
 from eventrank.sources.lines import HEADER_MARKER
 
 
@@ -59,9 +60,16 @@ def repeated_lines(export_lines: DataFrame, marker: str = HEADER_MARKER) -> Data
 
     Data lines are non-empty and free of the header marker; text is compared
     exactly, carriage returns included.
+
+    A line whose hash occurs once is not repeated. The hashes are therefore counted
+    first, in a scan of their own, and only lines that share one are grouped by their text.
     """
     data = export_lines.where((F.col("line") != "") & ~F.col("line").contains(marker))
-    per_file = data.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    text_hash = F.xxhash64("line")
+    # Kept apart, so that its size is known when it is joined and a very common line can be spread.
+    shared = checkpoint(data.groupBy(text_hash.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
+    candidates = data.join(shared, text_hash == F.col("hash"), "left_semi")
+    per_file = candidates.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("line")
         .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("files"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from eventrank.operators import quality
 from eventrank.plans import edge_jobs, event_jobs, export_jobs
 
 EVENT = (
@@ -156,3 +157,13 @@ def test_rankings_by_day_and_period_and_with_names(spark, scratch):
     named = rounded(event_jobs.named_influence_report(spark, scratch, iterations=1))
     assert named == [("BBB", None, 0.7875, 1.0), ("AAA", "Aland", 1.0, 1.0)]
     assert [r.actor for r in event_jobs.top_influential_actors(spark, scratch, k=1).collect()] == ["AAA"]
+
+
+def test_repeated_lines_of_unnamed_files_and_without_text(spark):
+    lines = [
+        ("a", "x"), ("b", "x"), (None, "x"), (None, "x"), ("a", "x "), ("a", "\r"), ("a", "\r"), ("b", "once"),
+        ("a", None), ("b", None), ("a", ""), ("b", ""), ("a", "Actor1CountryCode"), ("b", "Actor1CountryCode"),
+    ]
+    table = spark.createDataFrame(lines, "file_name string, line string")
+    assert rows(quality.repeated_lines(table)) == {("x", 4, 3), ("\r", 2, 1)}
+    assert quality.repeated_lines(table.limit(0)).isEmpty()

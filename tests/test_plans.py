@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from eventrank.operators import graph, placed, ranking, stats, structure
+from eventrank.operators import graph, placed, quality, ranking, stats, structure
 from eventrank.plans import edge_jobs, event_jobs, reports
 from eventrank.session import session_conf
 from eventrank.sources import daily
@@ -103,3 +103,13 @@ def test_pairs_of_neighbours_move_as_numbers(spark, capsys):
 def test_both_export_layouts_are_read_in_one_scan(spark, folder, capsys):
     parsed = parse_export_records(spark.read.parquet(f"{folder}/export_lines.parquet"))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan_text(parsed.together, capsys), re.M)) == 1
+
+
+def test_unrepeated_lines_move_once(spark, folder, capsys):
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        text = plan_text(quality.repeated_lines(spark.read.parquet(f"{folder}/export_lines.parquet")), capsys)
+    # Operators are listed from the scans upwards; lines are grouped by their text above the join.
+    below = re.split(r"^\(\d+\) SortMergeJoin", text, flags=re.M)
+    assert len(below) == 2
+    moved = re.findall(r"\) Exchange\nInput \[\d\]: \[(.*)\]", below[0])
+    assert sorted("line#" in columns for columns in moved) == [False, True]
